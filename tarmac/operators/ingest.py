@@ -21,7 +21,7 @@ from tarmac import schemas
 from tarmac.functions.columns import utc_date
 from tarmac.functions.routes import route_parts
 from tarmac.schemas import column_names
-from tarmac.sources.feeds import ORDER, ROAD_ALIASES, read_feed
+from tarmac.sources.feeds import ORDER, ROAD_ALIASES, read_feed, read_parquet_feed
 
 PARTITION_COLUMN = "day"
 CHECK_PREFIX = "__bad_"
