@@ -211,3 +211,14 @@ def threshold_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The uptime panel's colours: percentage-of-range thresholds 70 and 85."""
     up = db_uptime_seconds(spark, folder).withColumnRenamed("uptime", "value")
     return ops.threshold_bands(up, "value", UPTIME_STEPS, mode="percentage")
+
+
+def latest_metric_values_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the folder's metric samples as a stream and return the live latest-value table."""
+    from tarmac.session import new_work_dir
+    from tarmac.streaming import metrics as stream
+    work = new_work_dir(spark, "latest-values")
+    samples = stream.sample_stream(spark, folder, "metric_samples.parquet")
+    q = stream.start_latest_values(samples, f"{work}/changes", f"{work}/checkpoint", available_now=True)
+    q.awaitTermination()
+    return stream.current_values(spark, f"{work}/changes")

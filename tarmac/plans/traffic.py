@@ -74,3 +74,30 @@ def delivery_punctuality(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return ops.severity_distribution(Tables(spark, folder).incidents)
+
+
+# The ten analyses the fixed query run executes, in order.
+FIXED_QUERIES = {
+    "avg_speed_by_road_type": avg_speed_by_road_type,
+    "top_incident_municipalities": top_incident_municipalities,
+    "plan_by_priority": plan_by_priority,
+    "daily_avg_speed": daily_avg_speed,
+    "rain_impact_on_speed": rain_impact_on_speed,
+    "hazmat_deliveries": hazmat_deliveries,
+    "busiest_segments": busiest_segments,
+    "avg_delivery_costs": avg_delivery_costs,
+    "delivery_punctuality": delivery_punctuality,
+    "severity_distribution": severity_distribution,
+}
+
+
+def fixed_query_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ten fixed analyses, store each full result as Parquet, and report row counts."""
+    from tarmac.session import new_work_dir
+    out_dir = out_dir or new_work_dir(spark, "fixed-queries")
+    counts = []
+    for name, job in FIXED_QUERIES.items():
+        path = f"{out_dir}/{name}"
+        job(spark, folder).write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "query_name string, rows bigint")
