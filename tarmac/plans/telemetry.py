@@ -197,12 +197,11 @@ def exporter_staleness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exporter_status_latest(spark: SparkSession, folder: str) -> DataFrame:
-    s = _samples(spark, folder).where(F.col("metric").isin("wx_api_up", "wx_request_duration_seconds")
-                                      & F.col("value").isNotNull())
+    s = _samples(spark, folder).where(F.col("metric").isin("wx_api_up", "wx_request_duration_seconds"))
 
     def latest(metric):
-        is_m = F.col("metric") == metric
-        return F.max_by(F.when(is_m, F.col("value")), F.when(is_m, F.col("ts")))
+        chosen = (F.col("metric") == metric) & F.col("value").isNotNull()
+        return F.max_by(F.when(chosen, F.col("value")), F.when(chosen, F.col("ts")))
     return s.groupBy(label("labels", "instance").alias("instance")).agg(
         latest("wx_api_up").alias("up"), latest("wx_request_duration_seconds").alias("duration_s"))
 
