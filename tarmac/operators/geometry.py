@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tarmac.functions.ordinals import ordinal_within, running_values
+from tarmac.session import materialize, new_work_dir
 
 AXES = ("x", "y", "z")
 CORNERS = ("v0", "v1", "v2")
@@ -358,17 +359,19 @@ def _neighbour_edges(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
 
 
 def smooth_taubin(vertices: DataFrame, triangles: DataFrame, iterations: int = 5,
-                  lam: float = 0.5, mu: float = -0.53, checkpoint_every: int = 1) -> DataFrame:
+                  lam: float = 0.5, mu: float = -0.53, checkpoint_every: int = 2) -> DataFrame:
     """Taubin smoothing: alternate shrink (lam) and inflate (mu) neighbour-average steps.
 
     Weights are inverse distances (+1e-12).  Each step is one join of the
-    edge list with the current positions and one grouped sum.  Lineage is cut
-    with a reliable checkpoint after every step (the session's checkpoint
-    folder): each step reads the positions twice, so without it the plan
-    would grow geometrically.
+    edge list with the current positions and one grouped sum.  Every
+    ``checkpoint_every`` steps the positions are written to the session's
+    shared scratch folder and read back: a step reads the positions three
+    times, so without the cut the plan would grow geometrically.
     """
-    edges = _neighbour_edges(vertices, triangles).checkpoint()
-    pos = vertices.select("model_id", "vertex_id", *AXES).checkpoint()
+    spark = vertices.sparkSession
+    work = new_work_dir(spark, "taubin")
+    edges = materialize(_neighbour_edges(vertices, triangles), f"{work}/edges")
+    pos = materialize(vertices.select("model_id", "vertex_id", *AXES), f"{work}/p0")
     factors = [f for _ in range(iterations) for f in (lam, mu)]
     for step, f in enumerate(factors, start=1):
         own = pos.select("model_id", F.col("vertex_id").alias("u"), *[F.col(a).alias(f"p{a}") for a in AXES])
@@ -383,7 +386,7 @@ def smooth_taubin(vertices: DataFrame, triangles: DataFrame, iterations: int = 5
             .otherwise(F.col(a) + F.lit(f) * (F.col(f"s{a}") / F.col("sw") - F.col(a))).alias(a)
             for a in AXES])
         if checkpoint_every and step % checkpoint_every == 0 and step < len(factors):
-            pos = pos.checkpoint()
+            pos = materialize(pos, f"{work}/p{step}")
     return pos
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import geometry as ops
+from tarmac.session import materialize, new_work_dir
 from tarmac.sources.tables import Tables
 
 # Radius used to check normal estimation on the stored models (coordinates span
@@ -77,8 +78,6 @@ def drop_non_manifold_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def smooth_taubin(spark: SparkSession, folder: str) -> DataFrame:
-    from tarmac.session import scratch_root
-    scratch_root(spark)
     return ops.smooth_taubin(*_mesh(spark, folder), iterations=5)
 
 
@@ -113,12 +112,14 @@ def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the cleaned vertices with their new normals.
     """
-    from tarmac.session import scratch_root
-    scratch_root(spark)
     v, t = _mesh(spark, folder)
 
+    work = new_work_dir(spark, "mesh-cleanup")
+    stage = iter(range(100))
+
     def cut(mesh: ops.Mesh) -> ops.Mesh:
-        return ops.Mesh(mesh.vertices.checkpoint(), mesh.triangles.checkpoint())
+        i = next(stage)
+        return ops.Mesh(materialize(mesh.vertices, f"{work}/v{i}"), materialize(mesh.triangles, f"{work}/t{i}"))
 
     m = cut(ops.trim_by_quantile(v, t, score="score", q=0.05))
     m = ops.drop_unreferenced_vertices(m.vertices, m.triangles)
@@ -126,7 +127,7 @@ def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     faces = ops.drop_duplicate_triangles(ops.drop_degenerate_triangles(m.triangles))
     _, m = ops.merge_duplicate_vertices(m.vertices, faces)
     m = cut(m)
-    faces = ops.drop_non_manifold_edges(m.vertices, m.triangles).checkpoint()
+    faces = materialize(ops.drop_non_manifold_edges(m.vertices, m.triangles), f"{work}/faces")
     smoothed = ops.smooth_taubin(m.vertices, faces, iterations=5)
     normals = ops.vertex_normals(smoothed, faces)
     return smoothed.join(normals, ["model_id", "vertex_id"])

@@ -68,3 +68,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df, path: str):
+    """Write ``df`` as Parquet under ``path`` and read it back, cutting its lineage.
+
+    One computation (a DataFrame checkpoint computes its plan twice) and the
+    files live in the shared folder, so a lost executor loses nothing.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
