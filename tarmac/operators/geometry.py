@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tarmac.functions.ordinals import ordinal_within, running_values
+from tarmac.functions.ordinals import exact_quantile, ordinal_within, running_values
 from tarmac.session import materialize, new_work_dir
 
 AXES = ("x", "y", "z")
@@ -245,10 +245,9 @@ def trim_by_quantile(vertices: DataFrame, triangles: DataFrame, score: str = "sc
     """Drop vertices scoring at or below their model's q-quantile, and faces using them.
 
     Models with no score keep everything.  Quantiles interpolate linearly at
-    position q*(n-1), as an exact per-model aggregate.
+    position q*(n-1) and are exact, computed without gathering a model's scores.
     """
-    thresholds = (vertices.where(F.col(score).isNotNull()).groupBy("model_id")
-                  .agg(F.percentile(F.col(score), q).alias("__q")))
+    thresholds = exact_quantile(vertices, ["model_id"], score, q, "__q")
     v = vertices.join(thresholds, "model_id", "left")
     kept = v.where(F.col("__q").isNull() | (F.col(score) > F.col("__q"))).drop("__q")
     return Mesh(kept, _kept_faces(triangles, kept))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tarmac.functions.columns import ratio, utc_date, utc_hour, utc_text
+from tarmac.functions.ordinals import exact_quantile
 from tarmac.functions.routes import route_or_empty
 from tarmac.schemas import INCIDENT_TYPES
 
@@ -217,38 +218,40 @@ def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
     """Per column of ``df``: display width, numeric or not, and min, median, max.
 
     Width is the longest text among the header and the values (NULL and zero
-    count as 0) plus 3.  One aggregate pass covers all columns; the per-column
-    rows are then unpivoted.
+    count as 0) plus 3.  One aggregate pass gives widths, minima and maxima of
+    all columns; medians are exact distributed quantiles over the numeric
+    columns unpivoted to (position, value), joined back by position.
     """
     aggs = []
-    for i, field in enumerate(df.schema.fields):
+    fields = df.schema.fields
+    numeric = {i for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}
+    for i, field in enumerate(fields):
         c = F.col(f"`{field.name}`")
-        numeric = isinstance(field.dataType, NumericType)
-        text = c.cast("string")
         shown = F.when(c.isNull(), 0)
-        if numeric:
+        if i in numeric:
             shown = shown.when(c == 0, 0)
-        shown = shown.otherwise(F.length(text))
-        aggs.append(F.max(shown).alias(f"w{i}"))
-        if numeric:
-            aggs += [F.min(c).cast("double").alias(f"lo{i}"),
-                     F.percentile(c.cast("double"), 0.5).alias(f"md{i}"),
-                     F.max(c).cast("double").alias(f"hi{i}")]
-    row = df.agg(*aggs)
-    entries = []
-    for i, field in enumerate(df.schema.fields):
-        numeric = isinstance(field.dataType, NumericType)
-        none = F.lit(None).cast("double")
-        entries.append(F.struct(
-            F.lit(i).alias("position"), F.lit(field.name).alias("column_name"),
-            (F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(field.name))) + 3)
-            .cast("int").alias("width"),
-            F.lit(numeric).alias("is_numeric"),
-            (F.col(f"lo{i}") if numeric else none).alias("min_value"),
-            (F.col(f"md{i}") if numeric else none).alias("median_value"),
-            (F.col(f"hi{i}") if numeric else none).alias("max_value")))
-    return (row.select(F.explode(F.array(*entries)).alias("e"))
-            .select(F.lit(dataset).alias("dataset"), "e.*").orderBy("position").drop("position"))
+        aggs.append(F.max(shown.otherwise(F.length(c.cast("string")))).alias(f"w{i}"))
+        if i in numeric:
+            aggs += [F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}")]
+    none = F.lit(None).cast("double")
+    entries = [F.struct(
+        F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+        (F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(f.name))) + 3).cast("int").alias("width"),
+        F.lit(i in numeric).alias("is_numeric"),
+        (F.col(f"lo{i}") if i in numeric else none).alias("min_value"),
+        (F.col(f"hi{i}") if i in numeric else none).alias("max_value")) for i, f in enumerate(fields)]
+    rows = df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    if numeric:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("position"), F.col(f"`{fields[i].name}`").cast("double").alias("v"))
+            for i in sorted(numeric)])).alias("e")).select("e.*")
+        medians = exact_quantile(long, ["position"], "v", 0.5, "median_value")
+        rows = rows.join(medians, "position", "left")
+    else:
+        rows = rows.withColumn("median_value", none)
+    return (rows.select(F.lit(dataset).alias("dataset"), "column_name", "width", "is_numeric", "min_value",
+                        "median_value", "max_value", "position")
+            .orderBy("position").drop("position"))
 
 
 # Reference SQL (DuckDB), written as the plain fan-out joins the reports use.

@@ -24,3 +24,20 @@ def test_running_values_match_window(spark):
     expected = df.select("g", "o", F.sum(F.coalesce("v", F.lit(0))).over(w).alias("s"),
                          F.last("v", ignorenulls=True).over(w).alias("l"))
     assert got.select("g", "o", "s", "l").exceptAll(expected).count() == 0
+
+
+def test_exact_quantile_matches_numpy(spark):
+    import numpy as np
+    from tarmac.functions.ordinals import exact_quantile
+    rows = [(g, None if i % 11 == 0 else float((i * 37) % 101 // 3)) for g in ("a", "b", "c") for i in range(997)]
+    rows += [("d", 5.0), ("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    for q in (0.05, 0.5, 0.95):
+        got = {r.g: r.quantile for r in exact_quantile(df, ["g"], "v", q).collect()}
+        expected = {}
+        for g in {r[0] for r in rows}:
+            vals = [v for k, v in rows if k == g and v is not None]
+            if vals:
+                expected[g] = float(np.quantile(vals, q))
+        assert got.keys() == expected.keys()
+        assert all(abs(got[g] - expected[g]) < 1e-9 for g in expected)
