@@ -159,33 +159,48 @@ def _eigen_udf():
 def estimate_normals(points: DataFrame, radius: float, max_nn: int = 30) -> DataFrame:
     """Normal of each point from its up to ``max_nn`` nearest neighbours within ``radius``.
 
-    Neighbours are found with a grid-cell equi-join (cell edge = radius, 27
-    cells searched); the normal is the smallest-eigenvalue eigenvector of the
-    neighbours' population covariance, first non-zero component positive,
-    computed in an Arrow-batched pandas UDF.  Fewer than 3 neighbours give (0, 0, 1).
+    Points with identical coordinates are first collapsed into one position
+    with a multiplicity, so repeated points never pair with each other copy by
+    copy.  Neighbours are found with a grid-cell equi-join (cell edge =
+    radius, 27 cells searched); the nearest positions are taken until their
+    multiplicities reach ``max_nn``.  The normal is the smallest-eigenvalue
+    eigenvector of the neighbours' population covariance (weighted by
+    multiplicity, taken about the query point), first non-zero component
+    positive, computed in an Arrow-batched pandas UDF.  Fewer than 3
+    neighbours give (0, 0, 1).
     """
+    positions = (points.groupBy("model_id", *[(F.col(a) + F.lit(0.0)).alias(a) for a in AXES])
+                 .agg(F.min("vertex_id").alias("pid"), F.count(F.lit(1)).alias("m")))
     cells = [F.floor(F.col(a) / F.lit(radius)).cast("long").alias(f"c{a}") for a in AXES]
-    p = points.select("model_id", "vertex_id", *AXES, *cells)
+    p = positions.select("model_id", "pid", "m", *AXES, *cells)
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    probes = p.select("model_id", F.col("vertex_id").alias("qid"), *[F.col(a).alias(f"q{a}") for a in AXES],
+    probes = p.select("model_id", F.col("pid").alias("qid"), *[F.col(a).alias(f"q{a}") for a in AXES],
                       "cx", "cy", "cz", F.explode(offsets).alias("o"))
     probes = probes.select("model_id", "qid", "qx", "qy", "qz", (F.col("cx") + F.col("o.dx")).alias("cx"),
                            (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"))
     pairs = probes.join(p, ["model_id", "cx", "cy", "cz"])
-    d2 = sum((F.col(a) - F.col(f"q{a}")) ** 2 for a in AXES)
-    near = pairs.select("model_id", "qid", *AXES, d2.alias("d2")).where(F.col("d2") <= radius * radius)
-    rank = F.row_number().over(Window.partitionBy("model_id", "qid").orderBy("d2"))
-    nn = near.withColumn("rk", rank).where(F.col("rk") <= max_nn)
-    stats = nn.groupBy("model_id", "qid").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "x").alias("cxx"), F.covar_pop("x", "y").alias("cxy"),
-        F.covar_pop("x", "z").alias("cxz"), F.covar_pop("y", "y").alias("cyy"),
-        F.covar_pop("y", "z").alias("cyz"), F.covar_pop("z", "z").alias("czz"))
-    enough = stats.where(F.col("n") >= 3).select(
-        "model_id", F.col("qid").alias("vertex_id"),
-        _eigen_udf()("cxx", "cxy", "cxz", "cyy", "cyz", "czz").alias("nrm"))
-    out = points.select("model_id", "vertex_id").join(enough, ["model_id", "vertex_id"], "left")
+    rel = [(F.col(a) - F.col(f"q{a}")).alias(f"d{a}") for a in AXES]
+    near = pairs.select("model_id", "qid", "pid", "m", *rel)
+    near = near.withColumn("d2", sum(F.col(f"d{a}") ** 2 for a in AXES)).where(F.col("d2") <= radius * radius)
+    before = Window.partitionBy("model_id", "qid").orderBy("d2", "pid").rowsBetween(Window.unboundedPreceding, -1)
+    taken = (near.withColumn("__before", F.coalesce(F.sum("m").over(before), F.lit(0)))
+             .withColumn("w", F.least(F.col("m"), F.lit(max_nn) - F.col("__before")).cast("double"))
+             .where(F.col("w") > 0))
+    sums = taken.groupBy("model_id", "qid").agg(
+        F.sum("w").alias("n"), *[F.sum(F.col("w") * F.col(f"d{a}")).alias(f"s{a}") for a in AXES],
+        *[F.sum(F.col("w") * F.col(f"d{a}") * F.col(f"d{b}")).alias(f"s{a}{b}")
+          for i, a in enumerate(AXES) for b in AXES[i:]])
+
+    def cov(a, b):
+        return F.col(f"s{a}{b}") / F.col("n") - (F.col(f"s{a}") / F.col("n")) * (F.col(f"s{b}") / F.col("n"))
+    enough = sums.where(F.col("n") >= 3).select(
+        "model_id", "qid",
+        _eigen_udf()(cov("x", "x"), cov("x", "y"), cov("x", "z"), cov("y", "y"), cov("y", "z"), cov("z", "z"))
+        .alias("nrm"))
+    at_position = positions.join(enough.withColumnRenamed("qid", "pid"), ["model_id", "pid"], "left")
+    out = (points.select("model_id", "vertex_id", *[(F.col(a) + F.lit(0.0)).alias(a) for a in AXES])
+           .join(at_position.select("model_id", *AXES, "nrm"), ["model_id", *AXES], "left"))
     return out.select("model_id", "vertex_id",
                       F.coalesce(F.col("nrm.nx"), F.lit(0.0)).alias("nx"),
                       F.coalesce(F.col("nrm.ny"), F.lit(0.0)).alias("ny"),

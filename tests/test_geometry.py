@@ -122,3 +122,29 @@ def test_voxelize_counts(spark, square):
     v, _ = square
     cells = ops.voxelize(v, size=0.99).collect()
     assert sum(c.n_points for c in cells) == 5
+
+
+def test_estimate_normals_with_repeated_points_matches_brute_force(spark):
+    import numpy as np
+    rng = np.random.default_rng(7)
+    pts = [(float(x), float(y), float(0.1 * x * x + 0.05 * y)) for x, y in rng.uniform(0, 4, size=(60, 2))]
+    pts += [pts[3]] * 40                       # a hot spot of repeated coordinates
+    rows = [("c", i, x, y, z, None) for i, (x, y, z) in enumerate(pts)]
+    got = {r.vertex_id: np.array([r.nx, r.ny, r.nz]) for r in
+           ops.estimate_normals(_v(spark, rows), radius=1.2, max_nn=30).collect()}
+    arr = np.array(pts)
+    for i in range(len(pts)):
+        d = np.sqrt(((arr - arr[i]) ** 2).sum(axis=1))
+        idx = np.argsort(d, kind="stable")
+        idx = [j for j in idx if d[j] <= 1.2][:30]
+        if len(idx) < 3:
+            assert np.allclose(got[i], [0, 0, 1])
+            continue
+        nb = arr[idx]
+        c = np.cov(nb.T, bias=True)
+        vals, vecs = np.linalg.eigh(c)
+        if vals[1] - vals[0] < 1e-9:
+            continue                             # the normal is open when the two smallest are equal
+        v = vecs[:, 0]
+        v = v * np.sign(v[np.argmax(np.abs(v) > 1e-12)])
+        assert np.allclose(got[i], v, atol=1e-6), i
