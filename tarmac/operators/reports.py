@@ -254,7 +254,7 @@ def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
             .orderBy("position").drop("position"))
 
 
-# Reference SQL (DuckDB), written as the plain fan-out joins the reports use.
+# The report datasets as plain fan-out SQL joins (DuckDB dialect), used to check them.
 INCIDENTS_BY_MUNICIPALITY_TYPE_SQL = """
 SELECT r.municipality, i.type, count(*)::BIGINT AS total_incidents
 FROM incidents i JOIN roads r ON i.affected_segment_id = r.segment_id

@@ -159,7 +159,7 @@ def severity_distribution(incidents: DataFrame) -> DataFrame:
             .orderBy(F.col("severity").asc_nulls_last()))
 
 
-# Reference SQL (DuckDB) for the analyses above, written as the plain joins.
+# The analyses above as plain SQL joins (DuckDB dialect), used to check them.
 SEGMENTS_PER_MUNICIPALITY_SQL = """
 SELECT municipality, count(*)::BIGINT AS num_segments FROM roads GROUP BY municipality
 """

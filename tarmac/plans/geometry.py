@@ -9,8 +9,8 @@ from tarmac.operators import geometry as ops
 from tarmac.session import materialize, new_work_dir
 from tarmac.sources.tables import Tables
 
-# Radius used to check normal estimation on the stored models (coordinates span
-# tens of units); the reference constant 0.1 suits only much denser clouds.
+# Neighbour radius for normal estimation on the stored models, whose points lie
+# units apart; a radius of 0.1 would suit only much denser clouds.
 NORMAL_RADIUS = 2.5
 # Box scale used when cropping stored models; 1.05 keeps every vertex of a model.
 CROP_SCALE = 0.9

@@ -25,7 +25,7 @@ def test_replay_and_restart_give_the_batch_answer(spark, sf01, tmp_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(tmp_dir, f"part{i}", f), os.path.join(src, f"batch{i}.parquet"))
         time.sleep(0.01)
-        # Each round restarts the query from its checkpoint.
+        # Each pass restarts the query from its checkpoint.
         q = stream.start_incident_ingest(spark, stream.event_stream(spark, src), midpoints, target, checkpoint,
                                          available_now=True)
         q.awaitTermination()
