@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import reports as ops
 from tarmac.schemas import INCIDENT_TYPES
-from tarmac.session import new_work_dir
+from tarmac.session import new_run_dir, new_work_dir
 from tarmac.sources.tables import Tables
 
 # Sheet names of the exported report datasets; sheet-style names are cut to 31 characters.
@@ -88,21 +88,23 @@ def profile_report_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the report datasets (CSV with header) and their column profile under ``out_dir``.
+    """Write the report datasets (CSV with header) and their column profile.
 
-    Each dataset goes to its own folder named by its sheet name; a rerun
-    replaces earlier output.  Returns the manifest: name, rows and columns.
+    Each run writes into a fresh run folder under ``out_dir``, one folder per
+    dataset named by its sheet name; the newest run folder is the current
+    report, so a rerun replaces what readers see without deleting earlier
+    files.  Returns the manifest: name, rows and columns.
     """
-    out_dir = out_dir or new_work_dir(spark, "report")
+    out_dir = new_run_dir(out_dir) if out_dir else new_work_dir(spark, "report")
     manifest = []
     profiles = None
     for query_name, df in report_datasets(spark, folder).items():
         name = REPORT_NAMES[query_name][:MAX_NAME_LENGTH]
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("errorifexists").option("header", True).csv(path)
         rows = spark.read.option("header", True).csv(path).count()
         manifest.append((name, rows, len(df.columns)))
         profile = ops.profile_columns(df, name)
         profiles = profile if profiles is None else profiles.unionByName(profile)
-    profiles.write.mode("overwrite").option("header", True).csv(f"{out_dir}/Column_Profile")
+    profiles.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/Column_Profile")
     return spark.createDataFrame(manifest, "dataset string, rows bigint, columns int")

@@ -92,12 +92,15 @@ FIXED_QUERIES = {
 
 
 def fixed_query_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ten fixed analyses, store each full result as Parquet, and report row counts."""
-    from tarmac.session import new_work_dir
-    out_dir = out_dir or new_work_dir(spark, "fixed-queries")
+    """Run the ten fixed analyses, store each full result as Parquet, and report row counts.
+
+    Results go to a fresh run folder under ``out_dir`` (or the scratch folder).
+    """
+    from tarmac.session import new_run_dir, new_work_dir
+    out_dir = new_run_dir(out_dir) if out_dir else new_work_dir(spark, "fixed-queries")
     counts = []
     for name, job in FIXED_QUERIES.items():
         path = f"{out_dir}/{name}"
-        job(spark, folder).write.mode("overwrite").parquet(path)
+        job(spark, folder).write.mode("errorifexists").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "query_name string, rows bigint")

@@ -70,6 +70,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def new_run_dir(base: str) -> str:
+    """A fresh folder for one run under a caller's output folder (earlier runs stay untouched)."""
+    import time
+    return f"{base.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(df, path: str):
     """Write ``df`` as Parquet under ``path`` and read it back, cutting its lineage.
 

@@ -43,3 +43,14 @@ def test_profile_columns(spark):
     assert rows["name"].width == len("Oakmère") + 3 and rows["name"].is_numeric is False
     assert rows["n"].is_numeric and rows["n"].median_value == 5.0 and rows["n"].min_value == 0.0
     assert rows["x"].median_value == 2.0 and rows["x"].max_value == 2.5
+
+
+def test_export_report_reruns_into_new_run_folders(spark, data_dir, tmp_dir):
+    import os
+    from tarmac.plans.reports import export_report
+    sf = os.path.join(data_dir, "sf0.001")
+    first = {r.dataset: (r.rows, r.columns) for r in export_report(spark, sf, tmp_dir).collect()}
+    second = {r.dataset: (r.rows, r.columns) for r in export_report(spark, sf, tmp_dir).collect()}
+    assert first == second and set(first) == {"Incidents_by_Municipality", "Speed_by_RoadType", "Delivery_Costs"}
+    runs = sorted(os.listdir(tmp_dir))
+    assert len(runs) == 2 and all(os.path.isdir(os.path.join(tmp_dir, r, "Column_Profile")) for r in runs)

@@ -52,6 +52,7 @@ def test_route_join_law(spark, items):
 
 
 def _write_csv(path, header, rows):
+    """Write a made-up feed file for a test."""
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(header + "\n")
         for r in rows:

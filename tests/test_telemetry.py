@@ -42,6 +42,7 @@ def test_sol_rows_from_the_example_body(spark):
 
 
 def test_poll_health_outcomes(spark):
+    # Made-up polls for the test, one per outcome, including a truncated body.
     rows = [
         ("a", _t(0), 200, 0.5, BODY),                       # parsed
         ("a", _t(1), None, None, None),                     # request raised
