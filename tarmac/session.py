@@ -82,5 +82,5 @@ def materialize(df, path: str):
     One computation (a DataFrame checkpoint computes its plan twice) and the
     files live in the shared folder, so a lost executor loses nothing.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -29,7 +29,7 @@ def prepare_midpoints(spark: SparkSession, roads_path: str, out_path: str) -> Da
     require_roads(roads)
     first = ingest.first_per_key(roads.select("segment_id", "from_lat", "from_lon", "to_lat", "to_lon",
                                               ingest.ORDER), ["segment_id"])
-    midpoint_columns(first).write.mode("overwrite").parquet(out_path)
+    midpoint_columns(first).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
