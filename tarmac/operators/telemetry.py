@@ -112,12 +112,17 @@ def wind_direction_counts(sols: DataFrame) -> DataFrame:
             .select("target", "ts", "sol", "dir", F.col("deg_value").cast("string").alias("deg"), "count"))
 
 
-def poll_health(polls: DataFrame) -> DataFrame:
+HEALTH_STATE = ("target string, errors_total bigint, last_update struct<http_status:int,duration_s:double>, "
+                "last_success double")
+
+
+def poll_health(polls: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """The exporter's health gauges after each poll, per target in ts order.
 
     Running error counts and carried-forward values are computed per
     (target, day) and joined with the totals of earlier days, so a target's
-    whole history never has to sit in one task.
+    whole history never has to sit in one task.  ``initial`` (schema
+    :data:`HEALTH_STATE`) continues from the gauges left by earlier polls.
     """
     p = poll_outcome(parse_polls(polls.select("target", "ts", "http_status", "duration_s", "body")))
     outcome = F.col("outcome")
@@ -129,6 +134,13 @@ def poll_health(polls: DataFrame) -> DataFrame:
                          sums={"errors_total": errors},
                          lasts={"last_update": update,
                                 "last_success": success})
+    if initial is not None:
+        run = (run.join(initial.select("target", F.col("errors_total").alias("__e0"),
+                                       F.col("last_update").alias("__u0"), F.col("last_success").alias("__s0")),
+                        "target", "left")
+               .withColumn("errors_total", F.col("errors_total") + F.coalesce("__e0", F.lit(0)))
+               .withColumn("last_update", F.coalesce("last_update", "__u0"))
+               .withColumn("last_success", F.coalesce("last_success", "__s0")))
     return run.select(
         "target", "ts", F.when(outcome == "ok", 1).otherwise(0).alias("up"),
         F.coalesce(F.col("last_update.http_status"), F.lit(0)).alias("http_status"),
@@ -144,9 +156,18 @@ def _sample(metric: str | Column, labels: Column, ts: Column, value: Column) ->
                     value.cast("double").alias("value"))
 
 
-def poll_exporter(polls: DataFrame) -> DataFrame:
+def health_state(health: DataFrame) -> DataFrame:
+    """Gauges left by the last poll of each target (schema :data:`HEALTH_STATE`)."""
+    last = health.groupBy("target").agg(F.max_by(F.struct("*"), "ts").alias("h"))
+    return last.select("target", F.col("h.errors_total").alias("errors_total"),
+                       F.struct(F.col("h.http_status").alias("http_status"),
+                                F.col("h.duration_s").alias("duration_s")).alias("last_update"),
+                       F.col("h.last_success_unix").alias("last_success"))
+
+
+def poll_exporter(polls: DataFrame, health: DataFrame | None = None) -> DataFrame:
     """The labelled samples the exporter publishes at each poll: health, then weather per sol."""
-    health = poll_health(polls)
+    health = health if health is not None else poll_health(polls)
     tmap = F.create_map(F.lit("target"), F.col("target"))
     health_rows = health.select(F.explode(F.array(
         _sample("wx_api_up", tmap, F.col("ts"), F.col("up")),

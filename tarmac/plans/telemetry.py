@@ -221,3 +221,14 @@ def latest_metric_values_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = stream.start_latest_values(samples, f"{work}/changes", f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
     return stream.current_values(spark, f"{work}/changes")
+
+
+def poll_exporter_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the folder's polls as a stream and return the exporter samples it produced."""
+    from tarmac.session import new_work_dir
+    from tarmac.streaming import polls as stream
+    work = new_work_dir(spark, "poll-exporter")
+    q = stream.start_poll_exporter(spark, stream.poll_stream(spark, folder, "polls.parquet"),
+                                   f"{work}/samples", f"{work}/state", f"{work}/checkpoint", available_now=True)
+    q.awaitTermination()
+    return stream.exported_samples(spark, f"{work}/samples")

@@ -35,3 +35,34 @@ def test_replay_and_restart_give_the_batch_answer(spark, sf01, tmp_dir):
     assert stored.count() == stored.select("incident_id").distinct().count()
     assert stored.select("incident_id").distinct().count() == enriched.select("incident_id").distinct().count()
     assert stored.exceptAll(enriched).count() == 0
+
+
+def test_poll_exporter_stream_equals_batch(spark, sf01, tmp_dir):
+    from tarmac.operators import telemetry as ops
+    from tarmac.streaming import polls as pstream
+    polls = spark.read.parquet(f"{sf01}/polls.parquet")
+    src = os.path.join(tmp_dir, "polls")
+    os.makedirs(src)
+    cuts = ["2026-03-20", "2026-04-15", "2026-05-10"]
+    bounds = [None] + cuts + [None]
+    for i in range(len(bounds) - 1):
+        part = polls
+        if bounds[i]:
+            part = part.where(F.col("ts") >= F.lit(bounds[i]).cast("timestamp"))
+        if bounds[i + 1]:
+            part = part.where(F.col("ts") < F.lit(bounds[i + 1]).cast("timestamp"))
+        out = os.path.join(tmp_dir, f"p{i}")
+        part.coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(out, f), os.path.join(src, f"polls{i}.parquet"))
+        time.sleep(0.01)
+        q = pstream.start_poll_exporter(spark, pstream.poll_stream(spark, src), os.path.join(tmp_dir, "out"),
+                                        os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ckpt"),
+                                        available_now=True)
+        q.awaitTermination()
+    got = pstream.exported_samples(spark, os.path.join(tmp_dir, "out"))
+    expected = ops.poll_exporter(polls)
+    key = ["metric", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("labels")))).alias("l"), "ts", "value"]
+    assert got.count() == expected.count()
+    assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
