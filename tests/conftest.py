@@ -36,17 +36,35 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="tarmac-case-")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+TABLES = ["roads", "historical_speeds", "incidents", "weather", "truck_profiles", "deliveries",
+          "assignments", "metric_samples", "polls", "vertices", "triangles", "incident_events"]
+
+
+def duckdb_over(folder):
+    """A DuckDB connection with every table of ``folder`` as a view under its name."""
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["roads", "historical_speeds", "incidents", "weather", "truck_profiles", "deliveries",
-              "assignments", "metric_samples", "polls", "vertices", "triangles", "incident_events"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf01}/{t}.parquet')")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return duckdb_over(sf01)
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    return duckdb_over(odd)
+
+
 def normalize(rows, digits=6):
     """Rows as sorted tuples with floats rounded and timezones dropped."""
     import datetime
@@ -54,6 +72,8 @@ def normalize(rows, digits=6):
     for r in rows:
         vals = []
         for v in r:
+            if hasattr(v, "to_pydatetime"):
+                v = v.to_pydatetime()
             if isinstance(v, float):
                 v = round(v, digits)
             elif isinstance(v, datetime.datetime) and v.tzinfo is not None:
