@@ -45,6 +45,9 @@ class TableSpec:
     keys: tuple[str, ...]
     label_column: str | None = None
     default_labels: tuple[str, ...] | None = None
+    # Timestamp column whose UTC date partitions the stored table; the key must
+    # determine that date, because the insert-if-absent join reads only the
+    # stored days present in the new rows.
     partition_by_date_of: str | None = None
     by_header: bool = False
     aliases: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
@@ -187,16 +190,21 @@ def stored_rows(spark: SparkSession, path: str) -> int:
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
     """Append the rows whose key is not stored yet; return how many were added.
 
-    Date-partitioned tables include the partition column in the anti join, so
-    only the days present in the feed are read from the stored side.
+    Date-partitioned tables include the partition column in the anti join and
+    read only the stored days present in the new rows (a short list of
+    calendar days), so a load or micro-batch never scans the whole history.
     """
     rows = _with_partition(rows, spec)
     keys = list(spec.keys)
     before = 0
     if stored_exists(spark, path):
         stored = spark.read.parquet(path)
-        join_keys = keys + ([PARTITION_COLUMN] if spec.partition_by_date_of else [])
         before = stored.count()
+        join_keys = keys
+        if spec.partition_by_date_of:
+            join_keys = keys + [PARTITION_COLUMN]
+            days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
+            stored = stored.where(F.col(PARTITION_COLUMN).isin(days))
         rows = rows.join(stored.select(*join_keys), join_keys, "left_anti")
     writer_input = rows
     if spec.partition_by_date_of:

@@ -104,15 +104,20 @@ def daily_speed_vs_rain(speeds: DataFrame, weather: DataFrame, roads: DataFrame)
 
 
 def delivery_cost_rows(deliveries: DataFrame, trucks: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One cost row per delivery-truck pair and assignment of the delivery (at least one)."""
+    """One cost row per delivery-truck pair and assignment of the delivery (at least one).
+
+    The repeated rows come from joining the assignment rows themselves, so a
+    delivery with very many assignments is spread over the assignments'
+    partitions instead of being expanded in one task; pairs without any
+    assignment are added once through an anti join.
+    """
     pairs = deliveries.select("delivery_id", "truck_id", "commodity", "per_km_cost_rand").join(
         trucks.select("truck_id", "max_weight_tons"), "truck_id")
-    n_assign = assignments.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n_assign"))
-    return (pairs.join(n_assign, "delivery_id", "left")
-            .select("commodity", F.col("per_km_cost_rand").alias("cost_per_km"), "max_weight_tons",
-                    F.explode(F.array_repeat(F.lit(0), F.greatest(F.coalesce("n_assign", F.lit(1)),
-                                                                  F.lit(1)).cast("int"))).alias("_r"))
-            .drop("_r"))
+    cols = ["commodity", F.col("per_km_cost_rand").alias("cost_per_km"), "max_weight_tons"]
+    assigned = assignments.select("delivery_id")
+    with_assignments = pairs.join(assigned, "delivery_id").select(*cols)
+    without = pairs.join(assigned, "delivery_id", "left_anti").select(*cols)
+    return with_assignments.unionByName(without)
 
 
 def distance_vs_duration(assignments: DataFrame, deliveries: DataFrame, trucks: DataFrame,

@@ -33,4 +33,4 @@ def ingest_incident_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = stream.start_incident_ingest(spark, events, midpoints, target, f"{work}/checkpoint",
                                          available_now=True)
     query.awaitTermination()
-    return ingest.read_stored(spark, target, ingest.SPECS["incidents"])
+    return ingest.read_stored(spark, target, stream.STREAM_SPEC)

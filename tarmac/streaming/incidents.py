@@ -9,6 +9,8 @@ twice.  No watermark is set: an unseen id is accepted at any age.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,9 @@ from tarmac.operators.incidents import enrich_incident_events, midpoint_columns,
 
 DEFAULT_TRIGGER_SECONDS = 7
 ARRIVAL = "__order"
+# Streamed incidents are stored by UTC day: an id is built from the event's UTC
+# second, so the id determines the day and each batch reads only its days.
+STREAM_SPEC = replace(ingest.SPECS["incidents"], partition_by_date_of="timestamp")
 
 
 def prepare_midpoints(spark: SparkSession, roads_path: str, out_path: str) -> DataFrame:
@@ -49,7 +54,7 @@ def store_batch(spark: SparkSession, batch: DataFrame, midpoints: DataFrame, tar
     """Enrich one micro-batch and insert its unseen incident ids; returns rows added."""
     enriched = enrich_incident_events(batch, midpoints)
     firsts = ingest.first_per_key(enriched, ["incident_id"], ARRIVAL)
-    return ingest.insert_if_absent(spark, firsts, target, ingest.SPECS["incidents"])
+    return ingest.insert_if_absent(spark, firsts, target, STREAM_SPEC)
 
 
 def start_incident_ingest(spark: SparkSession, events: DataFrame, midpoints: DataFrame, target: str,

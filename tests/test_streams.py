@@ -29,7 +29,7 @@ def test_replay_and_restart_give_the_batch_answer(spark, sf01, tmp_dir):
         q = stream.start_incident_ingest(spark, stream.event_stream(spark, src), midpoints, target, checkpoint,
                                          available_now=True)
         q.awaitTermination()
-    stored = ingest.read_stored(spark, target, ingest.SPECS["incidents"])
+    stored = ingest.read_stored(spark, target, stream.STREAM_SPEC)
     from tarmac.plans.incidents import enrich_incident_events
     enriched = enrich_incident_events(spark, sf01)
     assert stored.count() == stored.select("incident_id").distinct().count()
