@@ -495,3 +495,56 @@ def elements(mesh: Mesh, vertex_id: str = "vertex_id") -> DataFrame:
     """(model_id, element, id) rows of a mesh's vertices and faces."""
     return _elements(mesh.vertices.withColumnRenamed(vertex_id, "vertex_id")
                      if vertex_id != "vertex_id" else mesh.vertices, mesh.triangles)
+
+
+# Per-model summaries as plain SQL (DuckDB dialect), used to check the operators above.
+GEOMETRY_SUMMARY_SQL = """
+WITH v AS (SELECT model_id, count(*) AS nv,
+                  bool_and(nx IS NOT NULL AND ny IS NOT NULL AND nz IS NOT NULL) AS hn,
+                  bool_and(r IS NOT NULL AND g IS NOT NULL AND b IS NOT NULL) AS hc
+           FROM vertices GROUP BY model_id),
+     t AS (SELECT model_id, count(*) AS nt FROM triangles GROUP BY model_id)
+SELECT coalesce(v.model_id, t.model_id) AS model_id, coalesce(nv, 0)::BIGINT AS n_vertices,
+       coalesce(nt, 0)::BIGINT AS n_triangles, coalesce(hn, false) AS has_normals, coalesce(hc, false) AS has_colors
+FROM v FULL JOIN t ON v.model_id = t.model_id
+"""
+BOUNDING_BOX_SQL = """
+SELECT model_id, min(x) min_x, min(y) min_y, min(z) min_z, max(x) max_x, max(y) max_y, max(z) max_z,
+       (min(x) + max(x)) / 2 center_x, (min(y) + max(y)) / 2 center_y, (min(z) + max(z)) / 2 center_z,
+       max(x) - min(x) extent_x, max(y) - min(y) extent_y, max(z) - min(z) extent_z,
+       greatest(max(x) - min(x), max(y) - min(y), max(z) - min(z)) max_extent,
+       sqrt((max(x) - min(x)) ^ 2 + (max(y) - min(y)) ^ 2 + (max(z) - min(z)) ^ 2) diagonal,
+       avg(x) mean_x, avg(y) mean_y, avg(z) mean_z
+FROM vertices GROUP BY model_id
+"""
+VOXELIZE_SQL = """
+WITH m AS (SELECT model_id, min(x) mx, min(y) my, min(z) mz FROM vertices GROUP BY model_id)
+SELECT v.model_id, floor((x - (mx - 0.99 / 2)) / 0.99)::INT i, floor((y - (my - 0.99 / 2)) / 0.99)::INT j,
+       floor((z - (mz - 0.99 / 2)) / 0.99)::INT k, count(*)::BIGINT n_points, avg(r) r, avg(g) g, avg(b) b
+FROM vertices v JOIN m ON v.model_id = m.model_id GROUP BY 1, 2, 3, 4
+"""
+DROP_DEGENERATE_TRIANGLES_SQL = """
+SELECT * FROM triangles WHERE v0 <> v1 AND v1 <> v2 AND v0 <> v2
+"""
+CLIP_POINTS_SQL = """
+WITH c AS (SELECT model_id, (min(x) + max(x)) / 2 cut FROM vertices GROUP BY model_id)
+SELECT v.model_id, vertex_id, x, y, z, r, g, b FROM vertices v JOIN c ON v.model_id = c.model_id WHERE x <= cut
+"""
+PLANE_INTERSECTS_SQL = """
+WITH c AS (SELECT model_id, (min(x) + max(x)) / 2 cx FROM vertices GROUP BY model_id)
+SELECT v.model_id, min(x - cx) < 0 AND max(x - cx) > 0 AS intersects
+FROM vertices v JOIN c ON v.model_id = c.model_id GROUP BY v.model_id
+"""
+AXIS_GRADIENT_SQL = """
+WITH m AS (SELECT model_id, min(x) lo, max(x) hi FROM vertices GROUP BY model_id)
+SELECT v.model_id, vertex_id, (x - lo) / (hi - lo + 1e-9) r, 0.2::DOUBLE g, 1 - (x - lo) / (hi - lo + 1e-9) b
+FROM vertices v JOIN m ON v.model_id = m.model_id
+"""
+AXIS_EXTREMES_SQL = """
+SELECT model_id, which, vertex_id, x, y, z FROM (
+  SELECT model_id, 'lowest' AS which, vertex_id, x, y, z,
+         row_number() OVER (PARTITION BY model_id ORDER BY z, vertex_id) rk FROM vertices
+  UNION ALL
+  SELECT model_id, 'highest', vertex_id, x, y, z,
+         row_number() OVER (PARTITION BY model_id ORDER BY z DESC, vertex_id) FROM vertices) WHERE rk = 1
+"""

@@ -389,3 +389,16 @@ def last_value_share(df: DataFrame, key: str, value: str, step: str = "step_ts")
     last = df.groupBy(key).agg(F.max_by(value, step).alias("value"))
     total = F.sum("value").over(Window.partitionBy())
     return last.withColumn("pct", ratio(F.col("value") * 100.0, total))
+
+
+# Selections as plain SQL (DuckDB dialect), used to check the operators above.
+LABEL_VALUES_SQL = """
+SELECT DISTINCT labels['sol'] AS value FROM metric_samples
+WHERE metric = 'wx_temp_celsius' AND labels['sol'] IS NOT NULL
+"""
+SELECT_SERIES_SQL = """
+SELECT * FROM metric_samples
+WHERE metric = 'db_xact_commit_total' AND coalesce(labels['job'], '') = 'database'
+  AND regexp_full_match(coalesce(labels['datname'], ''), 'traffic|ops')
+  AND ts BETWEEN (SELECT min(ts) FROM metric_samples) AND (SELECT max(ts) FROM metric_samples)
+"""
