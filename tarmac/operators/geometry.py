@@ -35,24 +35,29 @@ class Mesh:
 
 # Faces ----------------------------------------------------------------------
 
+def _corner_join(faces: DataFrame, table: DataFrame, how: str = "inner",
+                 values: tuple[str, ...] = (), suffix=lambda name, i: f"{name}{i}") -> DataFrame:
+    """Join each corner v0, v1, v2 of the faces to ``table`` on (model_id, vertex_id).
+
+    Three joins keyed by vertex: the vertex side is broadcast when its measured
+    size allows, and otherwise each join is a sort-merge join spread by vertex.
+    """
+    out = faces
+    for i, corner in enumerate(CORNERS):
+        side = table.select("model_id", F.col("vertex_id").alias(corner),
+                            *[F.col(v).alias(suffix(v, i)) for v in values])
+        out = out.join(side, ["model_id", corner], how)
+    return out
+
+
 def valid_faces(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """Faces whose three corners all exist among their model's vertices."""
-    corners = triangles.select("model_id", "triangle_id",
-                               F.explode(F.array(*CORNERS)).alias("vertex_id"))
-    present = corners.join(vertices.select("model_id", "vertex_id"), ["model_id", "vertex_id"], "left_semi")
-    ok = (present.groupBy("model_id", "triangle_id").agg(F.count(F.lit(1)).alias("n"))
-          .where(F.col("n") == 3).select("model_id", "triangle_id"))
-    return triangles.join(ok, ["model_id", "triangle_id"], "left_semi")
+    return _corner_join(triangles, vertices, "left_semi")
 
 
 def face_positions(vertices: DataFrame, faces: DataFrame) -> DataFrame:
     """Faces with their corner coordinates x0..z2 (faces must be valid)."""
-    corners = faces.select("model_id", "triangle_id",
-                           F.posexplode(F.array(*CORNERS)).alias("corner", "vertex_id"))
-    placed = corners.join(vertices.select("model_id", "vertex_id", *AXES), ["model_id", "vertex_id"])
-    aggs = [F.max(F.when(F.col("corner") == i, F.col(a))).alias(f"{a}{i}") for i in range(3) for a in AXES]
-    pos = placed.groupBy("model_id", "triangle_id").agg(*aggs)
-    return faces.join(pos, ["model_id", "triangle_id"])
+    return _corner_join(faces, vertices, values=AXES)
 
 
 def _cross(df: DataFrame) -> DataFrame:
@@ -290,10 +295,9 @@ def _renumber(vertices: DataFrame, out: str = "new_id") -> DataFrame:
 
 def _remap_faces(faces: DataFrame, mapping: DataFrame) -> DataFrame:
     """Rewrite face corners through mapping (model_id, vertex_id -> new_id)."""
-    corners = faces.select("model_id", "triangle_id", F.posexplode(F.array(*CORNERS)).alias("corner", "vertex_id"))
-    mapped = corners.join(mapping.select("model_id", "vertex_id", "new_id"), ["model_id", "vertex_id"])
-    aggs = [F.max(F.when(F.col("corner") == i, F.col("new_id"))).alias(c) for i, c in enumerate(CORNERS)]
-    return mapped.groupBy("model_id", "triangle_id").agg(*aggs)
+    joined = _corner_join(faces.select("model_id", "triangle_id", *CORNERS), mapping,
+                          values=("new_id",), suffix=lambda name, i: f"__n{i}")
+    return joined.select("model_id", "triangle_id", *[F.col(f"__n{i}").alias(c) for i, c in enumerate(CORNERS)])
 
 
 def drop_unreferenced_vertices(vertices: DataFrame, triangles: DataFrame) -> Mesh:

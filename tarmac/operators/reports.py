@@ -220,43 +220,56 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
-    """Per column of ``df``: display width, numeric or not, and min, median, max.
+    """Per column of ``df``: display width, numeric or not, and min, median, max."""
+    return profile_datasets({dataset: df})
+
+
+def profile_datasets(datasets: dict[str, DataFrame]) -> DataFrame:
+    """Per (dataset, column): display width, numeric or not, and min, median, max.
 
     Width is the longest text among the header and the values (NULL and zero
-    count as 0) plus 3.  One aggregate pass gives widths, minima and maxima of
-    all columns; medians are exact distributed quantiles over the numeric
-    columns unpivoted to (position, value), joined back by position.
+    count as 0) plus 3.  One aggregate pass per dataset gives widths, minima
+    and maxima; the medians of every numeric column of every dataset come
+    from one exact distributed quantile over (dataset, position, value) rows.
     """
-    aggs = []
-    fields = df.schema.fields
-    numeric = {i for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}
-    for i, field in enumerate(fields):
-        c = F.col(f"`{field.name}`")
-        shown = F.when(c.isNull(), 0)
-        if i in numeric:
-            shown = shown.when(c == 0, 0)
-        aggs.append(F.max(shown.otherwise(F.length(c.cast("string")))).alias(f"w{i}"))
-        if i in numeric:
-            aggs += [F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}")]
-    none = F.lit(None).cast("double")
-    entries = [F.struct(
-        F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
-        (F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(f.name))) + 3).cast("int").alias("width"),
-        F.lit(i in numeric).alias("is_numeric"),
-        (F.col(f"lo{i}") if i in numeric else none).alias("min_value"),
-        (F.col(f"hi{i}") if i in numeric else none).alias("max_value")) for i, f in enumerate(fields)]
-    rows = df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    if numeric:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.col(f"`{fields[i].name}`").cast("double").alias("v"))
-            for i in sorted(numeric)])).alias("e")).select("e.*")
-        medians = exact_quantile(long, ["position"], "v", 0.5, "median_value")
-        rows = rows.join(medians, "position", "left")
+    rows_all, long_all = None, None
+    for dataset, df in datasets.items():
+        aggs = []
+        fields = df.schema.fields
+        numeric = {i for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}
+        for i, field in enumerate(fields):
+            c = F.col(f"`{field.name}`")
+            shown = F.when(c.isNull(), 0)
+            if i in numeric:
+                shown = shown.when(c == 0, 0)
+            aggs.append(F.max(shown.otherwise(F.length(c.cast("string")))).alias(f"w{i}"))
+            if i in numeric:
+                aggs += [F.min(c).cast("double").alias(f"lo{i}"), F.max(c).cast("double").alias(f"hi{i}")]
+        none = F.lit(None).cast("double")
+        entries = [F.struct(
+            F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+            (F.greatest(F.coalesce(F.col(f"w{i}"), F.lit(0)), F.lit(len(f.name))) + 3).cast("int").alias("width"),
+            F.lit(i in numeric).alias("is_numeric"),
+            (F.col(f"lo{i}") if i in numeric else none).alias("min_value"),
+            (F.col(f"hi{i}") if i in numeric else none).alias("max_value")) for i, f in enumerate(fields)]
+        rows = (df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e"))
+                .select(F.lit(dataset).alias("dataset"), "e.*"))
+        rows_all = rows if rows_all is None else rows_all.unionByName(rows)
+        if numeric:
+            long = df.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("position"), F.col(f"`{fields[i].name}`").cast("double").alias("v"))
+                for i in sorted(numeric)])).alias("e")).select(F.lit(dataset).alias("dataset"), "e.*")
+            long_all = long if long_all is None else long_all.unionByName(long)
+    if long_all is not None:
+        medians = exact_quantile(long_all, ["dataset", "position"], "v", 0.5, "median_value")
+        rows_all = rows_all.join(medians, ["dataset", "position"], "left")
     else:
-        rows = rows.withColumn("median_value", none)
-    return (rows.select(F.lit(dataset).alias("dataset"), "column_name", "width", "is_numeric", "min_value",
-                        "median_value", "max_value", "position")
-            .orderBy("position").drop("position"))
+        rows_all = rows_all.withColumn("median_value", F.lit(None).cast("double"))
+    order = {name: k for k, name in enumerate(datasets)}
+    rank = F.create_map(*[F.lit(x) for kv in order.items() for x in kv])[F.col("dataset")]
+    return (rows_all.select("dataset", "column_name", "width", "is_numeric", "min_value", "median_value",
+                            "max_value", rank.alias("__d"), "position")
+            .orderBy("__d", "position").drop("__d", "position"))
 
 
 # The report datasets as plain fan-out SQL joins (DuckDB dialect), used to check them.

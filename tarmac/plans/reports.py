@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import reports as ops
@@ -80,11 +81,7 @@ def report_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def profile_report_columns(spark: SparkSession, folder: str) -> DataFrame:
-    frames = [ops.profile_columns(df, name) for name, df in report_datasets(spark, folder).items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return ops.profile_datasets(report_datasets(spark, folder))
 
 
 def export_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -97,14 +94,18 @@ def export_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out_dir = new_run_dir(out_dir) if out_dir else new_work_dir(spark, "report")
     manifest = []
-    profiles = None
+    named = {}
     for query_name, df in report_datasets(spark, folder).items():
         name = REPORT_NAMES[query_name][:MAX_NAME_LENGTH]
+        # Kept for the profile below; lost blocks are recomputed from the plan.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{out_dir}/{name}"
         df.write.mode("errorifexists").option("header", True).csv(path)
         rows = spark.read.option("header", True).csv(path).count()
         manifest.append((name, rows, len(df.columns)))
-        profile = ops.profile_columns(df, name)
-        profiles = profile if profiles is None else profiles.unionByName(profile)
-    profiles.write.mode("errorifexists").option("header", True).csv(f"{out_dir}/Column_Profile")
+        named[name] = df
+    ops.profile_datasets(named).write.mode("errorifexists").option("header", True).csv(
+        f"{out_dir}/Column_Profile")
+    for df in named.values():
+        df.unpersist()
     return spark.createDataFrame(manifest, "dataset string, rows bigint, columns int")
