@@ -84,8 +84,9 @@ def profile_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return ops.profile_datasets(report_datasets(spark, folder))
 
 
-def export_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the report datasets (CSV with header) and their column profile.
+def export_report(spark: SparkSession, folder: str, out_dir: str | None = None,
+                  file_format: str = "csv") -> DataFrame:
+    """Write the report datasets (CSV with header, or Parquet) and their column profile.
 
     Each run writes into a fresh run folder under ``out_dir``, one folder per
     dataset named by its sheet name; the newest run folder is the current
@@ -100,11 +101,11 @@ def export_report(spark: SparkSession, folder: str, out_dir: str | None = None)
         # Kept for the profile below; lost blocks are recomputed from the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").option("header", True).csv(path)
-        rows = spark.read.option("header", True).csv(path).count()
+        df.write.mode("errorifexists").format(file_format).option("header", True).save(path)
+        rows = spark.read.format(file_format).option("header", True).load(path).count()
         manifest.append((name, rows, len(df.columns)))
         named[name] = df
-    ops.profile_datasets(named).write.mode("errorifexists").option("header", True).csv(
+    ops.profile_datasets(named).write.mode("errorifexists").format(file_format).option("header", True).save(
         f"{out_dir}/Column_Profile")
     for df in named.values():
         df.unpersist()

@@ -49,12 +49,16 @@ def _text_order() -> F.Column:
                     F.monotonically_increasing_id().alias("i"))
 
 
-def read_staged_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a UTF-8 CSV feed as text, skipping the header and binding columns by position."""
+def read_staged_csv(spark: SparkSession, path: str, ddl: str, multi_line: bool = False) -> DataFrame:
+    """Read a UTF-8 CSV feed as text, skipping the header and binding columns by position.
+
+    ``multi_line`` allows quoted values with line breaks; it keeps each file in
+    one task, so it is off unless a feed needs it.
+    """
     names = column_names(ddl)
     strings = ", ".join(f"`{n}` string" for n in names)
     df = (spark.read.schema(strings).option("header", True).option("escape", '"')
-          .option("mode", "FAILFAST").option("enforceSchema", True).csv(path))
+          .option("mode", "FAILFAST").option("enforceSchema", True).option("multiLine", multi_line).csv(path))
     return df.select(*names, _text_order().alias(ORDER))
 
 
@@ -80,18 +84,18 @@ def conform_columns(df: DataFrame, names: list[str], aliases: Mapping[str, tuple
 
 
 def read_header_csv(spark: SparkSession, path: str, ddl: str,
-                    aliases: Mapping[str, tuple[str, ...]]) -> DataFrame:
+                    aliases: Mapping[str, tuple[str, ...]], multi_line: bool = False) -> DataFrame:
     """Read a CSV feed as text, binding columns by header name with aliases."""
     df = (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
-          .option("inferSchema", False).csv(path))
+          .option("inferSchema", False).option("multiLine", multi_line).csv(path))
     return conform_columns(df.select("*", _text_order().alias(ORDER)), column_names(ddl), aliases)
 
 
 def read_feed(spark: SparkSession, path: str, ddl: str, by_header: bool = False,
-              aliases: Mapping[str, tuple[str, ...]] | None = None) -> DataFrame:
+              aliases: Mapping[str, tuple[str, ...]] | None = None, multi_line: bool = False) -> DataFrame:
     """Read a feed (Parquet, or CSV text) with its input-order column."""
     if is_text_feed(path):
         if by_header:
-            return read_header_csv(spark, path, ddl, aliases or {})
-        return read_staged_csv(spark, path, ddl)
+            return read_header_csv(spark, path, ddl, aliases or {}, multi_line)
+        return read_staged_csv(spark, path, ddl, multi_line)
     return read_parquet_feed(spark, path)

@@ -147,3 +147,15 @@ def test_append_rows_twice_doubles(spark, sf01, tmp_dir):
     ingest.append_rows(spark, feed.typed.drop(ingest.ORDER), target, spec)
     ingest.append_rows(spark, feed.typed.drop(ingest.ORDER), target, spec)
     assert ingest.read_stored(spark, target, spec).count() == 2 * n
+
+
+def test_multiline_csv_feed(spark, tmp_dir):
+    feed = os.path.join(tmp_dir, "incidents.csv")
+    with open(feed, "w", encoding="utf-8") as fh:
+        # A made-up incident whose quoted description spans two lines.
+        fh.write("incident_id,timestamp,type,severity,lat,lon,affected_segment_id,description,source\n")
+        fh.write('I1,2026-03-02 10:00:00,hazard,2,,,S1,"two\nlines",x\n')
+    from tarmac.sources.feeds import read_staged_csv
+    from tarmac.schemas import INCIDENTS
+    rows = read_staged_csv(spark, feed, INCIDENTS, multi_line=True).collect()
+    assert len(rows) == 1 and rows[0].description == "two\nlines"
