@@ -86,12 +86,12 @@ def _brute_rate(samples, grid, rng=300):
             if len(w) < 2:
                 continue
             v = list(w.value)
-            ts = [x / 1e6 for x in w.us]
+            us = [int(x) for x in w.us]
             inc = v[-1] - v[0] + sum(v[i - 1] for i in range(1, len(v)) if v[i] < v[i - 1])
-            d = ts[-1] - ts[0]
+            d = (us[-1] - us[0]) / 1e6
             a = d / (len(v) - 1)
-            s = ts[0] - (t / 1e6 - rng)
-            e = t / 1e6 - ts[-1]
+            s = (us[0] - (t - rng * 1_000_000)) / 1e6
+            e = (t - us[-1]) / 1e6
             if inc > 0 and v[0] >= 0:
                 s = min(s, d * v[0] / inc)
             if s >= 1.1 * a:
