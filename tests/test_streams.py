@@ -66,3 +66,37 @@ def test_poll_exporter_stream_equals_batch(spark, sf01, tmp_dir):
     key = ["metric", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("labels")))).alias("l"), "ts", "value"]
     assert got.count() == expected.count()
     assert got.select(*key).exceptAll(expected.select(*key)).count() == 0
+
+
+def test_latest_values_stream_restarts_equal_batch(spark, sf01, tmp_dir):
+    from tarmac.operators import telemetry as ops
+    from tarmac.streaming import metrics as mstream
+    samples = spark.read.parquet(f"{sf01}/metric_samples.parquet").select("*", "_metadata.row_index")
+    n = samples.count()
+    src = os.path.join(tmp_dir, "samples")
+    os.makedirs(src)
+    # Files arrive out of time order: later rows first, then the earliest ones.
+    for i, (lo, hi) in enumerate([(n // 2, n), (0, n // 4), (n // 4, n // 2)]):
+        out = os.path.join(tmp_dir, f"s{i}")
+        samples.where((F.col("row_index") >= lo) & (F.col("row_index") < hi)).drop("row_index") \
+            .coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(out, f), os.path.join(src, f"part{i}.parquet"))
+        time.sleep(0.01)
+        q = mstream.start_latest_values(mstream.sample_stream(spark, src), os.path.join(tmp_dir, "changes"),
+                                        os.path.join(tmp_dir, "ckpt"), available_now=True)
+        q.awaitTermination()
+    key = ["metric", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("labels")))).alias("l"), "ts"]
+    got = mstream.current_values(spark, os.path.join(tmp_dir, "changes")).select(*key)
+    expected = ops.latest_values(spark.read.parquet(f"{sf01}/metric_samples.parquet")).select(*key)
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_ingest_refuses_empty_roads(spark, sf01, tmp_dir):
+    import pytest
+    from tarmac.operators.incidents import EmptyRoadsError
+    roads = os.path.join(tmp_dir, "roads.parquet")
+    spark.read.parquet(f"{sf01}/roads.parquet").limit(0).write.parquet(roads)
+    with pytest.raises(EmptyRoadsError):
+        stream.prepare_midpoints(spark, roads, os.path.join(tmp_dir, "mid"))
