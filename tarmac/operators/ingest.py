@@ -143,15 +143,38 @@ def label_check(typed: DataFrame, spec: TableSpec, labels: Sequence[str] | None,
     return typed.withColumn(name, c.isNotNull() & ~c.isin(list(allowed)))
 
 
+ROWS_CHECK = "rows read"
+
+
+def violation_counts(df: DataFrame, spec: TableSpec, checks: Mapping[str, str]) -> DataFrame:
+    """One aggregate pass: rows (table, check, n) with the row count and every violation count."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count(F.when(F.col(col), 1)).alias(col) for col in checks.values()]
+    entries = [F.struct(F.lit(ROWS_CHECK).alias("check"), F.col("__rows").alias("n"))]
+    entries += [F.struct(F.lit(desc).alias("check"), F.col(col).alias("n")) for desc, col in checks.items()]
+    return (df.agg(*aggs).select(F.explode(F.array(*entries)).alias("e"))
+            .select(F.lit(spec.name).alias("table"), "e.check", "e.n"))
+
+
+def _outcomes(counts: DataFrame) -> dict[str, tuple[int, dict[str, int]]]:
+    """Collect the few count rows: per table, rows read and the non-zero violations."""
+    out: dict[str, tuple[int, dict[str, int]]] = {}
+    for r in counts.collect():
+        rows, problems = out.get(r["table"], (0, {}))
+        if r["check"] == ROWS_CHECK:
+            rows = r["n"]
+        elif r["n"]:
+            problems = {**problems, r["check"]: r["n"]}
+        out[r["table"]] = (rows, problems)
+    return out
+
+
 def validate(df: DataFrame, spec: TableSpec, checks: Mapping[str, str]) -> int:
     """Count feed rows and every violation in one pass; raise :class:`LoadError` on any."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count(F.when(F.col(col), 1)).alias(col) for col in checks.values()]
-    row = df.agg(*aggs).first()
-    problems = {desc: row[col] for desc, col in checks.items() if row[col]}
+    rows, problems = _outcomes(violation_counts(df, spec, checks))[spec.name]
     if problems:
         raise LoadError(spec.name, problems)
-    return row["rows"]
+    return rows
 
 
 def without_checks(df: DataFrame) -> DataFrame:
@@ -234,14 +257,20 @@ class PreparedFeed:
     typed: DataFrame
 
 
-def prepare_feed(spark: SparkSession, table: str, feed_path: str,
-                 labels: Sequence[str] | None = None) -> PreparedFeed:
-    """Read, cast and validate one feed (raises :class:`LoadError`); nothing is written."""
+def _typed_feed(spark: SparkSession, table: str, feed_path: str,
+                labels: Sequence[str] | None) -> tuple[TableSpec, DataFrame, dict[str, str]]:
     spec = SPECS[table]
     raw = read_feed(spark, feed_path, schemas.ASSIGNMENTS_RAW if table == "assignments" else spec.ddl,
                     by_header=spec.by_header, aliases=spec.aliases)
     typed, checks = cast_columns(raw, spec)
     typed = label_check(typed, spec, labels, checks)
+    return spec, typed, checks
+
+
+def prepare_feed(spark: SparkSession, table: str, feed_path: str,
+                 labels: Sequence[str] | None = None) -> PreparedFeed:
+    """Read, cast and validate one feed (raises :class:`LoadError`); nothing is written."""
+    spec, typed, checks = _typed_feed(spark, table, feed_path, labels)
     rows_read = validate(typed, spec, checks)
     return PreparedFeed(spec, rows_read, without_checks(typed))
 
@@ -279,24 +308,26 @@ def load_dataset(spark: SparkSession, folder: str, warehouse: str,
     labels = labels or {}
     report: dict[str, list] = {}
     prepared: dict[str, PreparedFeed] = {}
-    failed = False
     folder_ok = path_exists(spark, folder)
+    typed_feeds = {}
+    counts = None
     for table in LOAD_ORDER:
         path = find_feed(spark, folder, table) if folder_ok else None
         if path is None:
             report[table] = ["missing", 0, 0]
             continue
-        try:
-            feed = prepare_feed(spark, table, path, labels.get(table))
-        except LoadError:
-            failed = True
-            spec = SPECS[table]
-            raw = read_feed(spark, path, schemas.ASSIGNMENTS_RAW if table == "assignments" else spec.ddl,
-                            by_header=spec.by_header, aliases=spec.aliases)
-            report[table] = ["failed", raw.count(), 0]
-            continue
-        prepared[table] = feed
-        report[table] = ["loaded", feed.rows_read, 0]
+        spec, typed, checks = _typed_feed(spark, table, path, labels.get(table))
+        typed_feeds[table] = (spec, typed)
+        c = violation_counts(typed, spec, checks)
+        counts = c if counts is None else counts.unionByName(c)
+    # Every present feed is validated in one job before anything is written.
+    outcomes = _outcomes(counts) if counts is not None else {}
+    failed = any(problems for _, problems in outcomes.values())
+    for table, (spec, typed) in typed_feeds.items():
+        rows, problems = outcomes[table]
+        report[table] = ["failed" if problems else "loaded", rows, 0]
+        if not problems:
+            prepared[table] = PreparedFeed(spec, rows, without_checks(typed))
     if failed:
         for table, feed in prepared.items():
             report[table] = ["not written", feed.rows_read, 0]
