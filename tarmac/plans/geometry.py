@@ -106,33 +106,70 @@ def axis_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.axis_extremes(Tables(spark, folder).vertices, axis="z")
 
 
-def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """Trim low-score vertices, crop, drop unreferenced vertices, degenerate and repeated
-    faces, merge repeated vertices, fix non-manifold edges, smooth, and recompute normals.
+def cleanup_stages(spark: SparkSession, folder: str) -> list[tuple[str, ops.Mesh]]:
+    """The cleanup before smoothing, as (stage, mesh) pairs; every stage is a written table.
 
-    Returns the cleaned vertices with their new normals.
+    Stages: input; trimmed (scores at or below the 5 % quantile removed); unreferenced
+    vertices removed and renumbered; cropped to the box scaled 1.05 about the vertex mean;
+    degenerate and repeated faces removed and repeated vertices merged; non-manifold
+    edges repaired.
     """
     v, t = _mesh(spark, folder)
-
     work = new_work_dir(spark, "mesh-cleanup")
-    stage = iter(range(100))
+    numbers = iter(range(1_000))
 
     def cut(mesh: ops.Mesh) -> ops.Mesh:
-        i = next(stage)
+        i = next(numbers)
         return ops.Mesh(materialize(mesh.vertices, f"{work}/v{i}"), materialize(mesh.triangles, f"{work}/t{i}"))
 
+    stages = [("input", ops.Mesh(v, t))]
     m = cut(ops.trim_by_quantile(v, t, score="score", q=0.05))
+    stages.append(("trimmed", m))
     m = ops.drop_unreferenced_vertices(m.vertices, m.triangles)
-    m = cut(ops.crop_to_box(m.vertices.drop("old_vertex_id"), m.triangles, scale=CLEANUP_CROP_SCALE))
+    m = cut(ops.Mesh(m.vertices.drop("old_vertex_id"), m.triangles))
+    stages.append(("unreferenced_removed", m))
+    m = cut(ops.crop_to_box(m.vertices, m.triangles, scale=CLEANUP_CROP_SCALE))
+    stages.append(("cropped", m))
     faces = ops.drop_duplicate_triangles(ops.drop_degenerate_triangles(m.triangles))
     _, m = ops.merge_duplicate_vertices(m.vertices, faces)
     m = cut(m)
+    stages.append(("merged", m))
     faces = materialize(ops.drop_non_manifold_edges(m.vertices, m.triangles), f"{work}/faces")
-    smoothed = ops.smooth_taubin(m.vertices, faces, iterations=5)
-    normals = ops.vertex_normals(smoothed, faces)
+    stages.append(("manifold", ops.Mesh(m.vertices, faces)))
+    return stages
+
+
+def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    """Trim low-score vertices, drop unreferenced vertices, crop, drop degenerate and
+    repeated faces, merge repeated vertices, fix non-manifold edges, smooth, and
+    recompute normals.
+
+    Returns the cleaned vertices with their new normals.
+    """
+    m = cleanup_stages(spark, folder)[-1][1]
+    smoothed = ops.smooth_taubin(m.vertices, m.triangles, iterations=5)
+    normals = ops.vertex_normals(smoothed, m.triangles)
     return smoothed.join(normals, ["model_id", "vertex_id"])
 
 
+def mesh_cleanup_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex and face counts per model after each cleanup stage (smoothing keeps both)."""
+    stages = cleanup_stages(spark, folder)
+    counts = None
+    for order, (stage, mesh) in enumerate(stages):
+        nv = mesh.vertices.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_vertices"))
+        nt = mesh.triangles.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_triangles"))
+        c = nv.join(nt, "model_id", "full").select("model_id", F.lit(stage).alias("stage"),
+                                                   "n_vertices", "n_triangles")
+        counts = c if counts is None else counts.unionByName(c)
+    v, t = stages[0][1].vertices, stages[0][1].triangles
+    models = v.select("model_id").unionByName(t.select("model_id")).distinct()
+    grid = models.select("model_id", F.posexplode(F.array(*[F.lit(s) for s, _ in stages])).alias("step", "stage"))
+    return (grid.join(counts, ["model_id", "stage"], "left")
+            .select("model_id", "step", "stage", F.coalesce("n_vertices", F.lit(0)).cast("long").alias("n_vertices"),
+                    F.coalesce("n_triangles", F.lit(0)).cast("long").alias("n_triangles")))
+
+
 def point_cloud_clip(spark: SparkSession, folder: str) -> DataFrame:
     """Clip each cloud at its box centre in x, colour the rest by height, mark the extremes."""
     points = Tables(spark, folder).vertices

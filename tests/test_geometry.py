@@ -148,3 +148,23 @@ def test_estimate_normals_with_repeated_points_matches_brute_force(spark):
         v = vecs[:, 0]
         v = v * np.sign(v[np.argmax(np.abs(v) > 1e-12)])
         assert np.allclose(got[i], v, atol=1e-6), i
+
+
+def test_cleanup_stage_counts_only_shrink(spark, data_dir):
+    import os
+    from tarmac.plans import geometry as plans
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = plans.mesh_cleanup_stages(spark, folder).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r.model_id, []).append((r.step, r.stage, r.n_vertices, r.n_triangles))
+    v = spark.read.parquet(f"{folder}/vertices.parquet")
+    assert len(by_model) == v.select("model_id").distinct().count()
+    for stages in by_model.values():
+        stages.sort()
+        assert [s[1] for s in stages] == ["input", "trimmed", "unreferenced_removed", "cropped", "merged", "manifold"]
+        for a, b in zip(stages, stages[1:]):
+            assert b[2] <= a[2] and b[3] <= a[3]
+    final = {r.model_id: r.n_vertices for r in rows if r.stage == "manifold"}
+    cleaned = plans.mesh_cleanup(spark, folder).groupBy("model_id").count().collect()
+    assert all(final[r.model_id] == r["count"] for r in cleaned)

@@ -11,7 +11,7 @@ from tests.conftest import normalize
 
 # Jobs that write or stream while they run are exercised elsewhere.
 SIDE_EFFECTS = {"export_report", "fixed_query_run", "latest_metric_values_stream", "poll_exporter_stream",
-                "smooth_taubin", "mesh_cleanup"}
+                "smooth_taubin", "mesh_cleanup", "mesh_cleanup_stages"}
 
 
 def _jobs():
