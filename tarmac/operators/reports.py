@@ -17,7 +17,6 @@ from pyspark.sql.types import NumericType
 from tarmac.functions.columns import ratio, utc_date, utc_hour, utc_text
 from tarmac.functions.ordinals import exact_quantile
 from tarmac.functions.routes import route_or_empty
-from tarmac.schemas import INCIDENT_TYPES
 
 
 def _readings_per_segment(speeds: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.operators import incidents as ops
 from tarmac.operators import ingest
 from tarmac.session import new_work_dir
+from tarmac.sources.feeds import ORDER, read_parquet_feed
 from tarmac.sources.tables import Tables, table_path
 from tarmac.streaming import incidents as stream
 
@@ -17,9 +18,9 @@ def segment_midpoints(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_incident_events(spark: SparkSession, folder: str) -> DataFrame:
     """Batch enrichment: one incident row per event, midpoint of the segment's first roads row."""
-    roads = ingest.read_parquet_feed(spark, table_path(folder, "roads"))
-    first = ingest.first_per_key(roads.select("segment_id", "from_lat", "from_lon", "to_lat", "to_lon",
-                                              ingest.ORDER), ["segment_id"])
+    roads = read_parquet_feed(spark, table_path(folder, "roads"))
+    first = ingest.first_per_key(roads.select("segment_id", "from_lat", "from_lon", "to_lat", "to_lon", ORDER),
+                                 ["segment_id"])
     return ops.enrich_incident_events(Tables(spark, folder).incident_events,
                                       ops.midpoint_columns(first))
 

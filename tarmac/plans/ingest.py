@@ -7,7 +7,6 @@ uses a new warehouse folder, so the result is the table a first load stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.functions.routes import route_parts
 from tarmac.operators import ingest as ops

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import schemas
 from tarmac.operators import ingest
 from tarmac.operators.incidents import enrich_incident_events, midpoint_columns, require_roads
+from tarmac.sources.feeds import ORDER, read_parquet_feed
 
 DEFAULT_TRIGGER_SECONDS = 7
 ARRIVAL = "__order"
@@ -28,12 +29,10 @@ STREAM_SPEC = replace(ingest.SPECS["incidents"], partition_by_date_of="timestamp
 
 def prepare_midpoints(spark: SparkSession, roads_path: str, out_path: str) -> DataFrame:
     """Midpoints of the first roads row per segment (input order), written once for the stream."""
-    roads = ingest.read_parquet_feed(spark, roads_path) if not roads_path.endswith(".csv") else None
-    if roads is None:
-        raise ValueError("roads must be a stored Parquet table")
+    roads = read_parquet_feed(spark, roads_path)
     require_roads(roads)
-    first = ingest.first_per_key(roads.select("segment_id", "from_lat", "from_lon", "to_lat", "to_lon",
-                                              ingest.ORDER), ["segment_id"])
+    first = ingest.first_per_key(roads.select("segment_id", "from_lat", "from_lon", "to_lat", "to_lon", ORDER),
+                                 ["segment_id"])
     midpoint_columns(first).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -1,7 +1,6 @@
 """Telemetry and geometry queries against straightforward Python versions on the stored tables."""
 
 import json
-import math
 
 import numpy as np
 import pandas as pd
