@@ -380,32 +380,35 @@ def smooth_taubin(vertices: DataFrame, triangles: DataFrame, iterations: int = 5
                   lam: float = 0.5, mu: float = -0.53, checkpoint_every: int = 2) -> DataFrame:
     """Taubin smoothing: alternate shrink (lam) and inflate (mu) neighbour-average steps.
 
-    Weights are inverse distances (+1e-12).  Each step is one join of the
-    edge list with the current positions and one grouped sum.  Every
-    ``checkpoint_every`` steps the positions are written to the session's
-    shared scratch folder and read back: a step reads the positions three
-    times, so without the cut the plan would grow geometrically.
+    Weights are inverse distances (+1e-12).  Vertices without neighbours never
+    move, so they are set aside once; each step joins the edge list with the
+    current positions of both ends and computes the new positions in one
+    grouped aggregation.  Every ``checkpoint_every`` steps the positions are
+    written to the session's shared scratch folder and read back, so the plan
+    does not grow with the number of steps.
     """
     spark = vertices.sparkSession
     work = new_work_dir(spark, "taubin")
     edges = materialize(_neighbour_edges(vertices, triangles), f"{work}/edges")
-    pos = materialize(vertices.select("model_id", "vertex_id", *AXES), f"{work}/p0")
+    start = vertices.select("model_id", "vertex_id", *AXES)
+    fixed = materialize(start.join(edges.select("model_id", F.col("u").alias("vertex_id")).distinct(),
+                                   ["model_id", "vertex_id"], "left_anti"), f"{work}/fixed")
+    pos = materialize(start.join(fixed.select("model_id", "vertex_id"), ["model_id", "vertex_id"], "left_anti"),
+                      f"{work}/p0")
     factors = [f for _ in range(iterations) for f in (lam, mu)]
     for step, f in enumerate(factors, start=1):
         own = pos.select("model_id", F.col("vertex_id").alias("u"), *[F.col(a).alias(f"p{a}") for a in AXES])
         nb = pos.select("model_id", F.col("vertex_id").alias("v"), *AXES)
         j = edges.join(own, ["model_id", "u"]).join(nb, ["model_id", "v"])
         w = 1.0 / (F.sqrt(sum((F.col(a) - F.col(f"p{a}")) ** 2 for a in AXES)) + 1e-12)
-        sums = j.groupBy("model_id", "u").agg(F.sum(w).alias("sw"),
-                                              *[F.sum(w * F.col(a)).alias(f"s{a}") for a in AXES])
-        moved = pos.join(sums.withColumnRenamed("u", "vertex_id"), ["model_id", "vertex_id"], "left")
-        pos = moved.select("model_id", "vertex_id", *[
-            F.when(F.col("sw").isNull(), F.col(a))
-            .otherwise(F.col(a) + F.lit(f) * (F.col(f"s{a}") / F.col("sw") - F.col(a))).alias(a)
-            for a in AXES])
+        sums = j.groupBy("model_id", "u").agg(
+            F.sum(w).alias("sw"), *[F.sum(w * F.col(a)).alias(f"s{a}") for a in AXES],
+            *[F.first(f"p{a}").alias(f"p{a}") for a in AXES])
+        pos = sums.select("model_id", F.col("u").alias("vertex_id"), *[
+            (F.col(f"p{a}") + F.lit(f) * (F.col(f"s{a}") / F.col("sw") - F.col(f"p{a}"))).alias(a) for a in AXES])
         if checkpoint_every and step % checkpoint_every == 0 and step < len(factors):
             pos = materialize(pos, f"{work}/p{step}")
-    return pos
+    return pos.unionByName(fixed)
 
 
 # Clipping and colouring -----------------------------------------------------------
