@@ -24,30 +24,37 @@ def load_one(spark: SparkSession, folder: str, table: str, warehouse: str | None
 
 
 def load_roads(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the roads feed into a fresh stored table: first row per segment, header aliases."""
     return load_one(spark, folder, "roads")
 
 
 def load_historical_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Load speed readings: one row per (segment, timestamp), stored by UTC day."""
     return load_one(spark, folder, "historical_speeds")
 
 
 def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Load incidents: one row per incident id, incident type checked against its labels."""
     return load_one(spark, folder, "incidents")
 
 
 def load_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Load weather observations: one row per (station, timestamp), stored by UTC day."""
     return load_one(spark, folder, "weather")
 
 
 def load_truck_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load truck profiles: one row per truck, first row wins."""
     return load_one(spark, folder, "truck_profiles")
 
 
 def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load deliveries: one row per delivery, first row wins."""
     return load_one(spark, folder, "deliveries")
 
 
 def load_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Load route assignments: one row per assignment, route text turned into a list."""
     return load_one(spark, folder, "assignments")
 
 

@@ -55,19 +55,23 @@ def speed_volume_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_timeline_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """The speed and volume timeline with a UTC minute label per row, for an animation."""
     return ops.time_frames(speed_volume_timeline(spark, folder))
 
 
 def incident_type_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each incident type's share of the municipality-by-type report counts, in percent."""
     return ops.share_of_total(incidents_by_municipality_type(spark, folder), "type", "total_incidents")
 
 
 def speed_incident_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Road type by incident type matrix of mean reading speed."""
     return ops.pivot_matrix(speed_by_road_and_incident_type(spark, folder),
                             "road_type", "incident_type", "avg_speed", INCIDENT_TYPES)
 
 
 def delivery_cost_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty equal-width bins of per-km delivery cost over the cost rows, empty bins kept."""
     return ops.histogram(delivery_cost_rows(spark, folder), "cost_per_km", bins=20)
 
 
@@ -81,6 +85,7 @@ def report_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def profile_report_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column profile of the three report datasets: width, numeric or not, min, median, max."""
     return ops.profile_datasets(report_datasets(spark, folder))
 
 

@@ -35,32 +35,39 @@ def _polls(spark: SparkSession, folder: str) -> DataFrame:
 # Polls ---------------------------------------------------------------------
 
 def explode_sols(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed sol of each successful poll, with the sol's block as JSON."""
     return ops.explode_sols(_polls(spark, folder))
 
 
 def sensor_triplets(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature, wind and pressure statistics per poll and sol, one row per statistic."""
     return ops.sensor_triplets(ops.sol_blocks(_polls(spark, folder)))
 
 
 def season_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Season labels per poll and sol; 'unknown' where the API gives none."""
     return ops.season_info(ops.sol_blocks(_polls(spark, folder)))
 
 
 def wind_direction_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind-direction histogram counts per poll and sol, one row per compass bucket."""
     return ops.wind_direction_counts(ops.sol_blocks(_polls(spark, folder)))
 
 
 def poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """The exporter's health gauges after each poll: up, status, duration, errors, last success."""
     return ops.poll_health(_polls(spark, folder))
 
 
 def poll_exporter(spark: SparkSession, folder: str) -> DataFrame:
+    """The exporter's labelled samples for every poll: health gauges and weather per sol."""
     return ops.poll_exporter(_polls(spark, folder))
 
 
 # Samples -------------------------------------------------------------------
 
 def latest_metric_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest non-empty sample of every series; series never expire."""
     return ops.latest_values(_samples(spark, folder))
 
 
@@ -73,22 +80,26 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_to_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series on the 60 s grid: newest sample within a 5 minute lookback."""
     samples = _samples(spark, folder)
     return ops.align_to_steps(samples, ops.table_grid(samples))
 
 
 def sum_by_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Database size summed per instance at each step."""
     samples = _samples(spark, folder)
     aligned = ops.align_to_steps(ops.select_series(samples, "db_size_bytes"), ops.table_grid(samples))
     return ops.sum_by(aligned, ["instance"])
 
 
 def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-second rate of every *_total counter over a sliding 5 minute range at each step."""
     samples = _samples(spark, folder)
     return ops.counter_rate(ops.counter_samples(samples), ops.table_grid(samples))
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct sol labels of the temperature gauge, for a dashboard variable."""
     return ops.label_values(_samples(spark, folder), "wx_temp_celsius", "sol")
 
 
@@ -103,18 +114,22 @@ def _by_instance(series: DataFrame, value: str, out: str) -> DataFrame:
 
 
 def db_commits_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits per second of the traffic database, per instance and step."""
     return _by_instance(_db_rate(spark, folder, "db_xact_commit_total"), "rate", "rate")
 
 
 def db_rollbacks_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Rollbacks per second of the traffic database, per instance and step."""
     return _by_instance(_db_rate(spark, folder, "db_xact_rollback_total"), "rate", "rate")
 
 
 def db_rows_returned_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows returned per second by the traffic database, per instance and step."""
     return _by_instance(_db_rate(spark, folder, "db_rows_returned_total"), "rate", "rate")
 
 
 def db_transactions_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Commits plus rollbacks per second, matched per instance and step."""
     both = ops.combine_series(_db_rate(spark, folder, "db_xact_commit_total"),
                               _db_rate(spark, folder, "db_xact_rollback_total"),
                               lambda a, b: a + b, value="rate")
@@ -122,6 +137,7 @@ def db_transactions_per_second(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def db_cache_hit_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Buffer cache hit percentage of the traffic database per instance and step."""
     ratio_pct = ops.combine_series(_db_rate(spark, folder, "db_blocks_hit_total"),
                                    _db_rate(spark, folder, "db_blocks_read_total"),
                                    lambda h, r: ratio(h, h + r) * 100.0, value="rate")
@@ -136,22 +152,26 @@ def _aligned(spark: SparkSession, folder: str, metric, equal=None) -> DataFrame:
 
 
 def db_size_gib(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the traffic database in GiB per instance and step."""
     size = ops.scale_series(_aligned(spark, folder, "db_size_bytes", {"job": DB_JOB, "datname": DATABASE}),
                             1.0 / GIB)
     return _by_instance(size, "value", "size_gib")
 
 
 def db_uptime_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds since each database process started, per instance and step."""
     started = _aligned(spark, folder, "proc_start_time_seconds", {"job": DB_JOB})
     return _by_instance(ops.series_age(started, out="uptime"), "uptime", "uptime")
 
 
 def sessions_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Database sessions per state, summed over instances, at each step."""
     s = ops.sum_by(_aligned(spark, folder, "db_sessions", {"job": DB_JOB, "datname": DATABASE}), ["state"])
     return s.select("step_ts", F.col("group_labels")["state"].alias("state"), F.col("value").alias("sessions"))
 
 
 def sessions_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Total database sessions at each step."""
     s = ops.sum_by(_aligned(spark, folder, "db_sessions", {"job": DB_JOB, "datname": DATABASE}), [])
     return s.select("step_ts", F.col("value").alias("sessions"))
 
@@ -162,29 +182,35 @@ def _wind_by(spark: SparkSession, folder: str, key: str) -> DataFrame:
 
 
 def wind_direction_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind-direction counts summed per compass point at each step."""
     return _wind_by(spark, folder, "dir")
 
 
 def wind_degree_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind-direction counts summed per compass-degree label at each step."""
     return _wind_by(spark, folder, "deg")
 
 
 def sol_wind_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total wind-direction count per sol at each step."""
     s = _wind_by(spark, folder, "sol")
     return s.withColumn("count", F.col("count") / 1.0)
 
 
 def wind_direction_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each compass point's share of the latest wind counts."""
     return ops.last_value_share(wind_direction_totals(spark, folder), "dir", "count")
 
 
 def pressure_stat_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Pressure summed per statistic, with each statistic's share of the latest values."""
     s = ops.sum_by(_aligned(spark, folder, "wx_pressure_pa"), ["stat"])
     per_stat = s.select("step_ts", F.col("group_labels")["stat"].alias("stat"), "value")
     return ops.last_value_share(per_stat, "stat", "value")
 
 
 def sol_sensor_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature, wind-speed and pressure series per sol and statistic on the step grid."""
     a = _aligned(spark, folder, ("wx_temp_celsius", "wx_wind_mps", "wx_pressure_pa"))
     return a.select("metric", label("labels", "instance").alias("instance"),
                     label("labels", "sol").alias("sol"), label("labels", "stat").alias("stat"),
@@ -192,11 +218,13 @@ def sol_sensor_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exporter_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds since the weather exporter's last successful fetch, per instance and step."""
     fetched = _aligned(spark, folder, "wx_last_fetch_unix")
     return _by_instance(ops.series_age(fetched), "age", "age")
 
 
 def exporter_status_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest up flag and request duration of each weather exporter."""
     s = _samples(spark, folder).where(F.col("metric").isin("wx_api_up", "wx_request_duration_seconds"))
 
     def latest(metric):
