@@ -162,3 +162,9 @@ def test_threshold_bands_percentage(spark):
     got = [r.band for r in ops.threshold_bands(df, "value", [(None, "green"), (70.0, "orange"), (85.0, "red")],
                                               mode="percentage").orderBy("value").collect()]
     assert got == ["green", "green", "orange", "red", "red"]
+
+
+def test_threshold_bands_absolute(spark):
+    df = spark.createDataFrame([(10.0,), (79.9,), (80.0,), (120.0,)], "value double")
+    got = [r.band for r in ops.threshold_bands(df, "value", [(None, "green"), (80.0, "red")]).orderBy("value").collect()]
+    assert got == ["green", "green", "red", "red"]
