@@ -498,10 +498,9 @@ def axis_extremes(points: DataFrame, axis: str = "z") -> DataFrame:
     return out.select("model_id", "e.which", "e.p.vertex_id", "e.p.x", "e.p.y", "e.p.z")
 
 
-def elements(mesh: Mesh, vertex_id: str = "vertex_id") -> DataFrame:
+def elements(mesh: Mesh) -> DataFrame:
     """(model_id, element, id) rows of a mesh's vertices and faces."""
-    return _elements(mesh.vertices.withColumnRenamed(vertex_id, "vertex_id")
-                     if vertex_id != "vertex_id" else mesh.vertices, mesh.triangles)
+    return _elements(mesh.vertices, mesh.triangles)
 
 
 # Per-model summaries as plain SQL (DuckDB dialect), used to check the operators above.
