@@ -383,9 +383,9 @@ def smooth_taubin(vertices: DataFrame, triangles: DataFrame, iterations: int = 5
     Weights are inverse distances (+1e-12).  Vertices without neighbours never
     move, so they are set aside once; each step joins the edge list with the
     current positions of both ends and computes the new positions in one
-    grouped aggregation.  Every ``checkpoint_every`` steps the positions are
-    written to the session's shared scratch folder and read back, so the plan
-    does not grow with the number of steps.
+    grouped aggregation.  Every ``checkpoint_every`` steps, and at the end, the
+    positions are written to the session's shared scratch folder and read
+    back, so the plan does not grow with the number of steps.
     """
     spark = vertices.sparkSession
     work = new_work_dir(spark, "taubin")
@@ -408,7 +408,7 @@ def smooth_taubin(vertices: DataFrame, triangles: DataFrame, iterations: int = 5
             (F.col(f"p{a}") + F.lit(f) * (F.col(f"s{a}") / F.col("sw") - F.col(f"p{a}"))).alias(a) for a in AXES])
         if checkpoint_every and step % checkpoint_every == 0 and step < len(factors):
             pos = materialize(pos, f"{work}/p{step}")
-    return pos.unionByName(fixed)
+    return materialize(pos.unionByName(fixed), f"{work}/smoothed")
 
 
 # Clipping and colouring -----------------------------------------------------------

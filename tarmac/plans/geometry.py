@@ -122,13 +122,19 @@ def cleanup_stages(spark: SparkSession, folder: str) -> list[tuple[str, ops.Mesh
         i = next(numbers)
         return ops.Mesh(materialize(mesh.vertices, f"{work}/v{i}"), materialize(mesh.triangles, f"{work}/t{i}"))
 
+    def keep(kept_vertices: DataFrame, faces: DataFrame) -> ops.Mesh:
+        # Faces that keep all three corners, chosen against the written kept vertices.
+        i = next(numbers)
+        kept = materialize(kept_vertices, f"{work}/v{i}")
+        return ops.Mesh(kept, materialize(ops.valid_faces(kept, faces), f"{work}/t{i}"))
+
     stages = [("input", ops.Mesh(v, t))]
-    m = cut(ops.trim_by_quantile(v, t, score="score", q=0.05))
+    m = keep(ops.trim_by_quantile(v, t, score="score", q=0.05).vertices, t)
     stages.append(("trimmed", m))
     m = ops.drop_unreferenced_vertices(m.vertices, m.triangles)
     m = cut(ops.Mesh(m.vertices.drop("old_vertex_id"), m.triangles))
     stages.append(("unreferenced_removed", m))
-    m = cut(ops.crop_to_box(m.vertices, m.triangles, scale=CLEANUP_CROP_SCALE))
+    m = keep(ops.crop_to_box(m.vertices, m.triangles, scale=CLEANUP_CROP_SCALE).vertices, m.triangles)
     stages.append(("cropped", m))
     faces = ops.drop_duplicate_triangles(ops.drop_degenerate_triangles(m.triangles))
     _, m = ops.merge_duplicate_vertices(m.vertices, faces)
