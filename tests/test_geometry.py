@@ -168,3 +168,29 @@ def test_cleanup_stage_counts_only_shrink(spark, data_dir):
     final = {r.model_id: r.n_vertices for r in rows if r.stage == "manifold"}
     cleaned = plans.mesh_cleanup(spark, folder).groupBy("model_id").count().collect()
     assert all(final[r.model_id] == r["count"] for r in cleaned)
+
+
+def test_non_manifold_repair_leaves_no_edge_over_shared(spark, data_dir):
+    import os
+    from collections import Counter
+    folder = os.path.join(data_dir, "sf0.01")
+    v = spark.read.parquet(f"{folder}/vertices.parquet")
+    t = spark.read.parquet(f"{folder}/triangles.parquet")
+    kept = ops.drop_non_manifold_edges(v, t).collect()
+    per_edge = Counter()
+    for f in kept:
+        # A face counts once per distinct edge, even when a repeated corner lists it twice.
+        for a, b in {(min(p, q), max(p, q)) for p, q in ((f.v0, f.v1), (f.v1, f.v2), (f.v2, f.v0)) if p != q}:
+            per_edge[(f.model_id, a, b)] += 1
+    assert max(per_edge.values()) <= 2
+    # Only faces on an over-shared edge of the input are ever removed.
+    valid = {(r.model_id, r.triangle_id): r for r in ops.valid_faces(v, t).collect()}
+    before = Counter()
+    for f in valid.values():
+        for a, b in {(min(p, q), max(p, q)) for p, q in ((f.v0, f.v1), (f.v1, f.v2), (f.v2, f.v0)) if p != q}:
+            before[(f.model_id, a, b)] += 1
+    removed = set(valid) - {(f.model_id, f.triangle_id) for f in kept}
+    for key in removed:
+        f = valid[key]
+        edges = {(f.model_id, min(p, q), max(p, q)) for p, q in ((f.v0, f.v1), (f.v1, f.v2), (f.v2, f.v0)) if p != q}
+        assert any(before[e] > 2 for e in edges)
