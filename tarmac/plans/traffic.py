@@ -95,12 +95,19 @@ def fixed_query_run(spark: SparkSession, folder: str, out_dir: str | None = None
     """Run the ten fixed analyses, store each full result as Parquet, and report row counts.
 
     Results go to a fresh run folder under ``out_dir`` (or the scratch folder).
+    The analyses are independent, so their jobs are submitted concurrently.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from tarmac.session import new_run_dir, new_work_dir
     out_dir = new_run_dir(out_dir) if out_dir else new_work_dir(spark, "fixed-queries")
-    counts = []
-    for name, job in FIXED_QUERIES.items():
+
+    def run(item):
+        name, job = item
         path = f"{out_dir}/{name}"
         job(spark, folder).write.mode("errorifexists").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        counts = list(pool.map(run, FIXED_QUERIES.items()))
     return spark.createDataFrame(counts, "query_name string, rows bigint")
