@@ -260,3 +260,8 @@ def poll_exporter_stream(spark: SparkSession, folder: str) -> DataFrame:
                                    f"{work}/samples", f"{work}/state", f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
     return stream.exported_samples(spark, f"{work}/samples")
+
+
+def wind_direction_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The wind panel's colours: each compass point's count per step against the absolute threshold 80."""
+    return ops.threshold_bands(wind_direction_totals(spark, folder), "count", WIND_STEPS, mode="absolute")

@@ -168,3 +168,12 @@ def test_threshold_bands_absolute(spark):
     df = spark.createDataFrame([(10.0,), (79.9,), (80.0,), (120.0,)], "value double")
     got = [r.band for r in ops.threshold_bands(df, "value", [(None, "green"), (80.0, "red")]).orderBy("value").collect()]
     assert got == ["green", "green", "red", "red"]
+
+
+def test_wind_direction_bands_follow_counts(spark, data_dir):
+    import os
+    from tarmac.plans import telemetry as plans
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = plans.wind_direction_bands(spark, folder).collect()
+    assert len(rows) == plans.wind_direction_totals(spark, folder).count()
+    assert all(r.band == ("red" if r["count"] >= 80 else "green") for r in rows)
