@@ -147,3 +147,25 @@ def test_cost_histogram_and_matrix(spark, data_dir, name):
     for rt in rows:
         for it in ("accident", "roadwork", "closure", "hazard"):
             assert matrix[rt][it] == cells.get((rt, it))
+
+
+def test_sample_surface_counts_and_containment(spark, data_dir):
+    from pyspark.sql import functions as F
+    from tarmac.operators import geometry as ops
+    folder = os.path.join(data_dir, "sf0.001")
+    v = spark.read.parquet(f"{folder}/vertices.parquet")
+    t = spark.read.parquet(f"{folder}/triangles.parquet")
+    pts = ops.sample_surface(v, t, n=300)
+    faces = ops._cross(ops.face_positions(v, ops.valid_faces(v, t)))
+    with_area = {r.model_id for r in faces.where(F.col("area") > 0).select("model_id").distinct().collect()}
+    per_model = {r.model_id: (r.n, r.ids) for r in pts.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("vertex_id").alias("ids")).collect()}
+    assert set(per_model) == with_area and all(n == 300 and ids == 300 for n, ids in per_model.values())
+    box = ops.bounding_box(v)
+    outside = pts.join(box, "model_id").where(
+        (F.col("x") < F.col("min_x") - 1e-9) | (F.col("x") > F.col("max_x") + 1e-9)
+        | (F.col("y") < F.col("min_y") - 1e-9) | (F.col("y") > F.col("max_y") + 1e-9)
+        | (F.col("z") < F.col("min_z") - 1e-9) | (F.col("z") > F.col("max_z") + 1e-9))
+    assert outside.count() == 0
+    norms = pts.select(F.sqrt(F.col("nx") ** 2 + F.col("ny") ** 2 + F.col("nz") ** 2).alias("len"))
+    assert norms.where(F.abs(F.col("len") - 1) > 1e-9).count() == 0
