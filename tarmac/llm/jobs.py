@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import boilerplate, decontamination, quality
+from tarmac.llm import boilerplate, decontamination, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +29,15 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return decontamination.contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, 85 % shared."""
+    return near_duplicates.duplicate_groups(_table(spark, folder, "documents"), n=3, least=0.85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of at most 2048 tokens, with a checksum of their ids."""
+    pieces = packing.pack(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "tier", "step_group")
