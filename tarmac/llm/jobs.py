@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import boilerplate, decontamination, language_model, near_duplicates, packing, quality
+from tarmac.llm import boilerplate, decontamination, language_model, near_duplicates, packing, passages, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model of six sevenths of them."""
     return language_model.score(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
