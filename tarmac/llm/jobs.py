@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import boilerplate, decontamination, language_model, near_duplicates, packing, passages, quality
+from tarmac.llm import (boilerplate, chat, decontamination, language_model, near_duplicates, packing, passages,
+                        personal_data, quality, secrets)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +52,34 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def _digest(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counts(kinds: dict) -> list[Column]:
+    of = lambda kind: F.filter("known", lambda s: s["kind"] == kind)
+    return [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds credentials, with a checksum of those of known formats."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, [*secrets.FORMATS, "format"])), s["kind"])
+    ordered = F.sort_array(F.transform(F.concat("known", "inferred"), lambda s: F.struct(
+        s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return found.select("doc_id", *_counts(secrets.FORMATS), F.sha2(_digest(F.col("known")), 256).alias("base_sha256"),
+                        _digest(ordered).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with a checksum of that of known formats."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", *_counts(personal_data.FORMATS), F.sha2(_digest(F.col("known")), 256).alias("base_sha256"),
+                        _digest(F.concat("known", "discovered")).alias("spans"))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text for each of its participants."""
+    return chat.perspectives(_table(spark, folder, "conversations"))
