@@ -8,7 +8,9 @@ registers drops the hopeless ones, and the full sets decide.
 
 Groups of copies never produce all their pairs.  Documents with equal sets form one class; in a
 band's bucket every class is compared with one hub only, the class that meets most others.  What
-stays apart is then compared across the components found so far.
+stays apart in a small bucket is compared pair by pair.  In a large one, classes are described by how
+they differ from the hub: two of them can only be similar if they share most of these differences, so
+an index of each one's rarest differences finds every such pair and hardly any other.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -32,6 +34,8 @@ REGISTERS = 128
 BASE = 1.001
 RATE = 20.0
 TOP = (1 << 16) - 1
+#: Buckets of up to so many classes are compared pair by pair.
+SMALL = 8
 _odd = np.random.default_rng(7).integers(1, 1 << 63, size=(2, REGISTERS), dtype=np.uint64)
 _FLIP, _TIMES = _odd[0], _odd[1] * np.uint64(2) + np.uint64(1)
 
@@ -132,6 +136,62 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, least
     return materialize(both.mapInArrow(_confirm(n, least), "a long, b long"), f"{work}/links")
 
 
+def _differences(n: int, least: float):
+    """The shingles that a class has and its hub lacks, or the other way round, with two bounds.
+
+    Let ``more`` and ``fewer`` be their numbers.  Two classes are similar if they have at least
+    ``gap`` of the one plus ``weight`` of the other of these differences in common, where ``weight`` is
+    (least * more + fewer) / (1 + least), and ``gap`` grows with what the class lacks to be similar to the hub.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, hub_set = None, None
+        for batch in batches:
+            hubs, ids, groups, texts, hub_texts = batch.columns
+            for first, words, at in word_hashes(texts):
+                for k, (i, j) in enumerate(zip(at[:-1], at[1:]), first):
+                    if hub != hubs[k].as_py():
+                        hub = hubs[k].as_py()
+                        hub_set = shingle_set(next(word_hashes(hub_texts.slice(k, 1)))[1], n)
+                    mine = shingle_set(words[i:j], n)
+                    more = np.setdiff1d(mine, hub_set, assume_unique=True)
+                    fewer = np.setdiff1d(hub_set, mine, assume_unique=True)
+                    total = len(more) + len(fewer)
+                    gap = (least * (len(hub_set) + len(more)) - (len(hub_set) - len(fewer))) / (1 + least)
+                    weight = (least * len(more) + len(fewer)) / (1 + least)
+                    same = lambda x, kind: pa.array(np.full(total, x), kind)
+                    yield pa.RecordBatch.from_arrays(
+                        [same(hub, pa.int64()), same(ids[k].as_py(), pa.int64()), same(groups[k].as_py(), pa.int64()),
+                         pa.array(np.concatenate([more, ~fewer]).view(np.int64)), same(total, pa.int32()),
+                         same(gap, pa.float64()), same(weight, pa.float64())],
+                        ["hub", "id", "group", "difference", "total", "gap", "weight"])
+    return run
+
+
+def _sharing_differences(around: DataFrame, texts: DataFrame, n: int, least: float, work: str) -> DataFrame:
+    """All pairs (a, b) of different groups around a hub that may be similar.
+
+    One class of such a pair is not similar to the hub.  The differences of each class are ranked from the
+    rarest; if the first that two classes share has rank ``r`` in one of them, they share ``total - r + 1`` at most.
+    """
+    differences = materialize(
+        around.join(texts, "id").join(texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        .select("hub", "id", "group", "text", "hub_text")
+        .mapInArrow(_differences(n, least), "hub long, id long, group long, difference long, total int, gap double, "
+                                            "weight double"), f"{work}/differences")
+    common = differences.groupBy("hub", "difference").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    order = Window.partitionBy("hub", "id").orderBy(F.coalesce("times", F.lit(1)), "difference")
+    ranked = materialize(
+        differences.join(common, ["hub", "difference"], "left")
+        .withColumn("left", F.col("total") - F.row_number().over(order) + 1 + 1e-9)
+        .where(F.col("times").isNotNull() & (F.col("left") >= F.when(F.col("gap") > 1e-9, F.col("gap")).otherwise(F.col("weight")))),
+        f"{work}/ranked").select("hub", "difference", "id", "group", "left", "gap", "weight")
+    far = ranked.where("gap > 1e-9").select("hub", "difference", F.col("id").alias("a"), F.col("group").alias("of"),
+                                            F.col("left").alias("most"), F.col("gap").alias("short"))
+    return (far.join(ranked, ["hub", "difference"])
+            .where("of <> group AND least(most, left) >= short + weight AND (gap <= 1e-9 OR a < id)")
+            .select("a", F.col("id").alias("b")).distinct())
+
+
 def _buckets(classes: DataFrame, least: float) -> DataFrame:
     """``bucket`` and ``id`` for every band of every class that shares the bucket with another class."""
     width = bands_for(least)
@@ -172,12 +232,16 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # Classes of a bucket that no hub has joined yet may still be similar to one another.
     groups = components(links)
     placed = materialize(members.join(groups, "id", "left")
-                         .select("bucket", "id", F.coalesce("component", "id").alias("group")), f"{work}/placed")
+                         .select("bucket", "id", "size", F.coalesce("component", "id").alias("group")), f"{work}/placed")
     split = (placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low <> high").select("bucket"))
     apart = materialize(placed.join(split, "bucket"), f"{work}/apart")
-    other = apart.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    rest = (apart.join(other, "bucket").where("group < other").select(F.col("id").alias("a"), "b").distinct()
+    small = apart.where(F.col("size") <= SMALL)
+    other = small.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
+    few = small.join(other, "bucket").where("group < other").select(F.col("id").alias("a"), "b")
+    around = (apart.where(F.col("size") > SMALL).join(hubs, "bucket").where("id <> hub")
+              .select("hub", "id", "group").distinct())
+    rest = (few.unionByName(_sharing_differences(around, texts, n, least, work)).distinct()
             .join(pairs, ["a", "b"], "left_anti")
             .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     more = _links(materialize(rest, f"{work}/rest"), classes, texts, n, least, f"{work}/others")

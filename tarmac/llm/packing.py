@@ -36,7 +36,7 @@ class WordIds:
     The vocabulary never joins characters across blanks, so a text's ids are those of its words.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
