@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ START = np.uint64(0x14057B7EF767814F)
 DISCOUNT = 0.5
 BACKOFF = 0.7
 MESSAGE = "shard long, block long, pairs boolean, keys binary, counts binary"
+ANSWER = "block long, shard long, pairs boolean, steps binary, totals binary"
+#: Bytes of a key that a message holds.  The shard tells a pair's first bits, so two pairs of one shard are
+#: taken for each other about once in 10 ** 7 shards' keys; words are told apart by all 64 bits.
+KEY_BYTES = {False: 8, True: 6}
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
           "score double")
 
@@ -61,64 +66,77 @@ def _reached(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list]:
     return tokens, lengths, kinds
 
 
+def _shards(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that sorted keys fall into, and where each begins."""
+    shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return np.unique(shard, return_index=True)
+
+
 def _messages(kinds: list, block: int, shards: int) -> pa.Table:
-    """Keys and counts by shard; sorted keys of a shard are neighbours, so each is one slice."""
+    """The keys of each shard, in order, with their counts."""
     rows = []
     for pairs, (keys, _, counts) in enumerate(kinds):
-        shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        cuts = np.flatnonzero(np.diff(shard, prepend=shard[:1] + np.uint64(1)))
-        for a, b in zip(cuts, [*cuts[1:], len(keys)]):
-            rows.append((int(shard[a]), block, bool(pairs), keys[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()))
+        size = KEY_BYTES[bool(pairs)]
+        found, cuts = _shards(keys, shards)
+        for shard, a, b in zip(found.tolist(), cuts, [*cuts[1:], len(keys)]):
+            rows.append((shard, block, bool(pairs), keys[a:b].view(np.uint8).reshape(-1, 8)[:, :size].tobytes(),
+                         counts[a:b].astype("<u4").tobytes()))
     names = [x.split()[0] for x in MESSAGE.split(", ")]
     types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [[]] * 5, pa.schema(zip(names, types)))
 
 
 def _merged(messages: pa.Table, pairs: bool) -> tuple:
-    """All keys of a shard in order, the bounds of equal ones, their totals, and whose each is."""
-    own = messages.filter(pa.compute.equal(messages.column("pairs"), pairs))
-    keys = [np.frombuffer(x, np.uint64) for x in own.column("keys").to_pylist()]
-    if not keys:
-        return (np.zeros(0, np.uint64),) * 4
-    block = np.repeat(own.column("block").to_numpy(), [len(k) for k in keys])
-    keys = np.concatenate(keys)
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in own.column("counts").to_pylist()]).astype(np.int64)
-    order = np.argsort(keys, kind="stable")
-    keys, counts, block = keys[order], counts[order], block[order]
+    """All keys of a shard in order, their counts, blocks and places in the messages, and the totals of equal keys."""
+    own = messages.filter(pc.equal(messages.column("pairs"), pairs))
+    counts = [np.frombuffer(x, "<u4") for x in own.column("counts").to_pylist()]
+    if not counts:
+        return (np.zeros(0, np.int64),) * 5
+    sizes = [len(c) for c in counts]
+    keys = np.zeros((sum(sizes), 8), np.uint8)
+    size = KEY_BYTES[pairs]
+    keys[:, :size] = np.frombuffer(b"".join(own.column("keys").to_pylist()), np.uint8).reshape(-1, size)
+    keys = keys.view(np.uint64).ravel()
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.concatenate(counts).astype(np.int64)[order]
+    block = np.repeat(own.column("block").to_numpy(), sizes)[order]
+    place = np.concatenate([np.arange(n) for n in sizes])[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     totals = np.repeat(np.add.reduceat(counts, starts), np.diff([*starts, len(keys)]))
-    return keys, counts, block, totals
+    return keys, counts, block, place, totals
 
 
 def _answer(key: tuple, messages: pa.Table) -> pa.Table:
-    """For every block what the corpus has beyond the block's own count."""
+    """For every block the totals of those of its keys that other blocks have counted too, by their place."""
     rows = []
     for pairs in (False, True):
-        keys, counts, block, totals = _merged(messages, pairs)
+        _, counts, block, place, totals = _merged(messages, pairs)
         more = np.flatnonzero(totals != counts)
-        more = more[np.argsort(block[more], kind="stable")]
+        more = more[np.lexsort((place[more], block[more]))]
         cuts = np.flatnonzero(np.diff(block[more], prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(more)]):
             part = more[a:b]
-            rows.append((int(block[part[0]]), pairs, keys[part].tobytes(), totals[part].astype("<i8").tobytes()))
-    types = [pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+            rows.append((int(block[part[0]]), key[0].as_py(), pairs, np.diff(place[part], prepend=0).astype("<u4").tobytes(),
+                         totals[part].astype("<i8").tobytes()))
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
     return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
-                    ["block", "pairs", "keys", "counts"])
+                    [x.split()[0] for x in ANSWER.split(", ")])
 
 
 def _size(key: tuple, messages: pa.Table) -> pa.Table:
-    keys, counts, _, totals = _merged(messages, False)
+    keys, counts, _, _, totals = _merged(messages, False)
     return pa.table({"total": [int(counts.sum())], "known": [len(np.unique(keys[totals > 0]))]})
 
 
-def _scorer(n: int, v: int):
+def _scorer(n: int, v: int, shards: int):
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         if not docs.num_rows:
             return pa.table({c.split()[0]: [] for c in SCORES.split(", ")})
         tokens, lengths, kinds = _reached(docs)
-        for pairs, keys, counts in zip(*(answers.column(c).to_pylist() for c in ("pairs", "keys", "counts"))):
-            distinct, _, own = kinds[pairs]
-            own[np.searchsorted(distinct, np.frombuffer(keys, np.uint64))] = np.frombuffer(counts, "<i8")
+        begins = [dict(zip(*(x.tolist() for x in _shards(distinct, shards)))) for distinct, _, _ in kinds]
+        for shard, pairs, steps, totals in zip(*(answers.column(c).to_pylist() for c in ("shard", "pairs", "steps", "totals"))):
+            place = begins[pairs][shard] + np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
+            kinds[pairs][2][place] = np.frombuffer(totals, "<i8")
         (_, word, count), (_, pair, together) = kinds
         count, together = count[word], together[pair]
         starts = np.cumsum(lengths) - lengths
@@ -156,11 +174,19 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
                        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def merged(parts: list) -> list:
+            keys, which = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+            return [(keys, np.bincount(which, weights=np.concatenate([c for _, c in parts])).astype(np.int64))]
+
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in batches:
-            train = batch.filter(pa.compute.invert(batch.column("held_out")))
+            train = batch.filter(pc.invert(batch.column("held_out")))
             for _, tokens, _ in _tokens(train.column("text")):
-                keys, counts = np.unique(tokens, return_counts=True)
-                yield from _messages([(keys, None, counts)], 0, blocks).to_batches()
+                parts.append(np.unique(tokens, return_counts=True))
+                if sum(len(k) for k, _ in parts[1:]) > max(1 << 20, len(parts[0][0])):
+                    parts = merged(parts)
+        [(keys, counts)] = merged(parts)
+        yield from _messages([(keys, None, counts)], 0, blocks).to_batches()
 
     def asked(key: tuple, docs: pa.Table) -> pa.Table:
         return _messages(_reached(docs)[2], key[0].as_py(), blocks)
@@ -168,5 +194,5 @@ def score(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFr
     n, v = (slim.select("text", "held_out").mapInArrow(words_of, MESSAGE).groupBy("shard")
             .applyInArrow(_size, "total long, known long").agg(F.sum("total"), F.sum("known")).first())
     answers = (slim.groupBy("block").applyInArrow(asked, MESSAGE).groupBy("shard")
-               .applyInArrow(_answer, "block long, pairs boolean, keys binary, counts binary"))
-    return slim.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scorer(n or 0, v or 0), SCORES)
+               .applyInArrow(_answer, ANSWER))
+    return slim.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scorer(n or 0, v or 0, blocks), SCORES)
