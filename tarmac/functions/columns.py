@@ -7,6 +7,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,8 +54,18 @@ def utc_date(ts) -> Column:
 
 
 def utc_text(ts, pattern: str) -> Column:
-    """Format a timestamp's UTC wall-clock time with a datetime pattern."""
-    return F.date_format(F.to_utc_timestamp(col_(ts), F.current_timezone()), pattern)
+    """Format a timestamp's UTC wall-clock time; ``pattern`` may use yyyy, MM, dd, HH, mm and ss.
+
+    The text is taken from a timestamp without a zone: one shifted within the session's zone would
+    fall into the hour that daylight saving skips.
+    """
+    micros = F.unix_micros(col_(ts))
+    day = F.floor(micros / MICROS_PER_DAY).cast("int")
+    second = ((micros - day.cast("long") * MICROS_PER_DAY) / MICROS_PER_SECOND).cast("decimal(18,6)")
+    text = (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(day, secs=second)).cast("string")
+    places = {"yyyy": (1, 4), "MM": (6, 2), "dd": (9, 2), "HH": (12, 2), "mm": (15, 2), "ss": (18, 2)}
+    parts = re.findall("yyyy|MM|dd|HH|mm|ss|.", pattern.replace("'", ""))
+    return F.concat(*[F.substring(text, *places[x]) if x in places else F.lit(x) for x in parts])
 
 
 def epoch_seconds(ts) -> Column:

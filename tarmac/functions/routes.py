@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import col_, strip_ws
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
+# Repeated groups are possessive: they neither backtrack nor recurse, so a route may be of any length.
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _ELEMENT = f"(?:{_STRING}|{_NUMBER})"
-_WS = r"[ \t\r\n]*"
-JSON_ARRAY_OF_SCALARS = f"^\\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*)?\\]$"
+_WS = r"[ \t\r\n]*+"
+JSON_ARRAY_OF_SCALARS = f"^\\[{_WS}(?:{_ELEMENT}{_WS}(?:,{_WS}{_ELEMENT}{_WS})*+)?+\\]$"
 _TOKEN = f"({_STRING}|{_NUMBER})"
 
 
@@ -33,8 +34,8 @@ def route_parts(raw) -> tuple[Column, Column]:
     text = strip_ws(col_(raw))
     bracketed = text.startswith("[") & text.endswith("]")
     braced = text.startswith("{") & text.endswith("}")
-    valid_array = text.rlike(JSON_ARRAY_OF_SCALARS)
     parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    valid_array = text.rlike(JSON_ARRAY_OF_SCALARS) & parsed.isNotNull()
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 1)
     as_written = F.zip_with(parsed, tokens,
                             lambda p, t: F.when(t.startswith('"'), p).otherwise(t))

@@ -2,8 +2,8 @@
 
 A load is validated in one aggregate pass before anything is written, so a bad
 value fails the load with nothing stored.  The first row per key is chosen with
-``min_by`` over the input-order column, which aggregates map-side instead of
-sorting whole key groups.  New keys are found with an anti join against the
+``min_by`` over the input-order column, so one row per key and task is
+shuffled, not every repeat.  New keys are found with an anti join against the
 stored keys, which makes every load idempotent: a rerun adds nothing and a
 rerun after a stop completes the load.
 """
@@ -13,7 +13,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -21,6 +23,7 @@ from tarmac import schemas
 from tarmac.functions.columns import utc_date
 from tarmac.functions.routes import route_parts
 from tarmac.schemas import column_names
+from tarmac.session import materialize, new_work_dir
 from tarmac.sources.feeds import ORDER, ROAD_ALIASES, read_feed
 
 PARTITION_COLUMN = "day"
@@ -195,10 +198,11 @@ def _with_partition(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def stored_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table holds any data file, also one of a load that was stopped before its end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{files}")) or ())
+               for files in ("part-*", f"{PARTITION_COLUMN}=*/part-*"))
 
 
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -206,8 +210,14 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.parquet(path).select(*column_names(spec.ddl))
 
 
-def stored_rows(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count() if stored_exists(spark, path) else 0
+def _append(rows: DataFrame, path: str, spec: TableSpec) -> int:
+    """Append rows and return their number, counted as they are written."""
+    added = Observation()
+    writer = rows.observe(added, F.count(F.lit(1)).alias("n")).write.mode("append")
+    if spec.partition_by_date_of:
+        writer = writer.partitionBy(PARTITION_COLUMN)
+    writer.parquet(path)
+    return added.get["n"]
 
 
 def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
@@ -219,35 +229,22 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: Tabl
     """
     rows = _with_partition(rows, spec)
     keys = list(spec.keys)
-    before = 0
     if stored_exists(spark, path):
         stored = spark.read.parquet(path)
-        before = stored.count()
         join_keys = keys
         if spec.partition_by_date_of:
             join_keys = keys + [PARTITION_COLUMN]
             days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
             stored = stored.where(F.col(PARTITION_COLUMN).isin(days))
         rows = rows.join(stored.select(*join_keys), join_keys, "left_anti")
-    writer_input = rows
     if spec.partition_by_date_of:
-        writer_input = rows.repartitionByRange(PARTITION_COLUMN, *keys)
-        writer = writer_input.write.mode("append").partitionBy(PARTITION_COLUMN)
-    else:
-        writer = writer_input.write.mode("append")
-    writer.parquet(path)
-    return spark.read.parquet(path).count() - before
+        rows = rows.repartitionByRange(PARTITION_COLUMN, *keys)
+    return _append(rows, path, spec)
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
     """Plain append with no key check; returns the number of rows appended."""
-    before = stored_rows(spark, path)
-    rows = _with_partition(rows, spec)
-    if spec.partition_by_date_of:
-        rows.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    else:
-        rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).count() - before
+    return _append(_with_partition(rows, spec), path, spec)
 
 
 @dataclass
@@ -301,42 +298,38 @@ def load_dataset(spark: SparkSession, folder: str, warehouse: str,
                  labels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Load the seven feeds parents first, all tables or none.
 
-    Every present feed is read and validated before anything is written; if
-    one fails, nothing is written.  Returns one row per table: status
+    Every present feed is read in full, typed and written to the shared scratch folder before any table
+    is stored; if one can't be read or fails a check, nothing is stored.  Returns one row per table: status
     ('loaded', 'missing', 'failed' or 'not written'), rows read and rows added.
     """
     labels = labels or {}
     report: dict[str, list] = {}
-    prepared: dict[str, PreparedFeed] = {}
-    folder_ok = path_exists(spark, folder)
-    typed_feeds = {}
+    staged: dict[str, tuple[TableSpec, DataFrame]] = {}
     counts = None
+    folder_ok = path_exists(spark, folder)
+    work = new_work_dir(spark, "load")
     for table in LOAD_ORDER:
         path = find_feed(spark, folder, table) if folder_ok else None
         if path is None:
             report[table] = ["missing", 0, 0]
             continue
-        spec, typed, checks = _typed_feed(spark, table, path, labels.get(table))
-        typed_feeds[table] = (spec, typed)
-        c = violation_counts(typed, spec, checks)
+        try:
+            spec, typed, checks = _typed_feed(spark, table, path, labels.get(table))
+            staged[table] = spec, materialize(typed, f"{work}/{table}")
+        except (PySparkException, Py4JJavaError):  # a malformed row or header
+            report[table] = ["failed", 0, 0]
+            continue
+        c = violation_counts(staged[table][1], spec, checks)
         counts = c if counts is None else counts.unionByName(c)
-    # Every present feed is validated in one job before anything is written.
-    outcomes = _outcomes(counts) if counts is not None else {}
-    failed = any(problems for _, problems in outcomes.values())
-    for table, (spec, typed) in typed_feeds.items():
-        rows, problems = outcomes[table]
+    for table, (rows, problems) in (_outcomes(counts) if counts is not None else {}).items():
         report[table] = ["failed" if problems else "loaded", rows, 0]
-        if not problems:
-            prepared[table] = PreparedFeed(spec, rows, without_checks(typed))
-    if failed:
-        for table, feed in prepared.items():
-            report[table] = ["not written", feed.rows_read, 0]
-    else:
-        for table in LOAD_ORDER:
-            if table in prepared:
-                feed = prepared[table]
-                report[table][2] = insert_if_absent(
-                    spark, first_per_key(feed.typed, feed.spec.keys),
-                    f"{warehouse.rstrip('/')}/{table}", feed.spec)
+    failed = any(status == "failed" for status, _, _ in report.values())
+    for table in LOAD_ORDER:
+        if report[table][0] == "loaded" and failed:
+            report[table][0] = "not written"
+        elif report[table][0] == "loaded":
+            spec, typed = staged[table]
+            report[table][2] = insert_if_absent(spark, first_per_key(without_checks(typed), spec.keys),
+                                                f"{warehouse.rstrip('/')}/{table}", spec)
     rows = [(t, *report[t]) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, status string, rows_read bigint, rows_added bigint")

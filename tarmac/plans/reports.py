@@ -89,14 +89,27 @@ def profile_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     return ops.profile_datasets(report_datasets(spark, folder))
 
 
+#: How the report's CSV files are written; reading them back takes the same options and ``multiLine``.
+TEXT_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+PROFILE = "Column_Profile"
+
+
+def current_report(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the newest run that wrote all of its outputs; the profile is written last."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/run-*/{PROFILE}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return max((str(f.getPath().getParent().getParent()) for f in found or ()), default=None)
+
+
 def export_report(spark: SparkSession, folder: str, out_dir: str | None = None,
                   file_format: str = "csv") -> DataFrame:
     """Write the report datasets (CSV with header, or Parquet) and their column profile.
 
     Each run writes into a fresh run folder under ``out_dir``, one folder per
-    dataset named by its sheet name; the newest run folder is the current
-    report, so a rerun replaces what readers see without deleting earlier
-    files.  Returns the manifest: name, rows and columns.
+    dataset named by its sheet name; :func:`current_report` names the newest
+    complete run, so a rerun replaces what readers see without deleting earlier
+    files.  Text keeps its edge spaces and line breaks.  Returns the manifest:
+    name, rows and columns.
     """
     out_dir = new_run_dir(out_dir) if out_dir else new_work_dir(spark, "report")
     manifest = []
@@ -106,12 +119,11 @@ def export_report(spark: SparkSession, folder: str, out_dir: str | None = None,
         # Kept for the profile below; lost blocks are recomputed from the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").format(file_format).option("header", True).save(path)
-        rows = spark.read.format(file_format).option("header", True).load(path).count()
-        manifest.append((name, rows, len(df.columns)))
+        df.write.mode("errorifexists").format(file_format).options(**TEXT_OPTIONS).save(path)
+        manifest.append((name, df.count(), len(df.columns)))
         named[name] = df
-    ops.profile_datasets(named).write.mode("errorifexists").format(file_format).option("header", True).save(
-        f"{out_dir}/Column_Profile")
+    ops.profile_datasets(named).write.mode("errorifexists").format(file_format).options(**TEXT_OPTIONS).save(
+        f"{out_dir}/{PROFILE}")
     for df in named.values():
         df.unpersist()
     return spark.createDataFrame(manifest, "dataset string, rows bigint, columns int")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -72,8 +73,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def new_run_dir(base: str) -> str:
     """A fresh folder for one run under a caller's output folder (earlier runs stay untouched)."""
-    import time
-    return f"{base.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return f"{base.rstrip('/')}/run-{now}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df, path: str):

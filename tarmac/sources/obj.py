@@ -18,13 +18,18 @@ class EmptyMeshError(ValueError):
     """An OBJ file without vertices or without faces."""
 
 
+class FaceError(ValueError):
+    """A face that is not a triangle."""
+
+
 def read_obj_meshes(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every ``*.obj`` in ``folder`` into rows (model_id, element, id, x, y, z, v0, v1, v2).
 
     ``model_id`` is the file name without extension; ``id`` counts the
     element's lines from 0 in file order; face corners are 1-based
     ``v[/vt[/vn]]`` tokens and are stored 0-based.  Other line kinds are
-    ignored.  A file without vertices or faces raises :class:`EmptyMeshError`.
+    ignored.  A file without vertices or faces raises :class:`EmptyMeshError`, a face of more or
+    fewer than three corners :class:`FaceError`.
     """
     lines = (spark.read.option("pathGlobFilter", "*.obj").text(folder)
              .select(F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.[^.]*$", 1).alias("model_id"),
@@ -34,6 +39,9 @@ def read_obj_meshes(spark: SparkSession, folder: str) -> DataFrame:
     kind = F.col("tok")[0]
     typed = (lines.where(kind.isin("v", "f"))
              .withColumn("element", F.when(kind == "v", "vertex").otherwise("triangle")))
+    odd = typed.where((kind == "f") & (F.size("tok") != 4)).select("model_id", F.size("tok") - 1).take(1)
+    if odd:
+        raise FaceError(f"mesh file {odd[0][0]!r} has a face of {odd[0][1]} corners; only triangles are read")
     numbered = ordinal_within(typed, ["model_id", "element"], ["block", "line"], F.col("block"), "id")
 
     def corner(i):

@@ -47,10 +47,42 @@ def test_profile_columns(spark):
 
 def test_export_report_reruns_into_new_run_folders(spark, data_dir, tmp_dir):
     import os
-    from tarmac.plans.reports import export_report
+    from tarmac.plans.reports import TEXT_OPTIONS, current_report, delivery_cost_rows, export_report
     sf = os.path.join(data_dir, "sf0.001")
     first = {r.dataset: (r.rows, r.columns) for r in export_report(spark, sf, tmp_dir).collect()}
     second = {r.dataset: (r.rows, r.columns) for r in export_report(spark, sf, tmp_dir).collect()}
     assert first == second and set(first) == {"Incidents_by_Municipality", "Speed_by_RoadType", "Delivery_Costs"}
     runs = sorted(os.listdir(tmp_dir))
     assert len(runs) == 2 and all(os.path.isdir(os.path.join(tmp_dir, r, "Column_Profile")) for r in runs)
+    assert current_report(spark, tmp_dir).endswith(runs[-1])
+    stored = spark.read.options(**TEXT_OPTIONS, multiLine=True).csv(f"{current_report(spark, tmp_dir)}/Delivery_Costs")
+    want = delivery_cost_rows(spark, sf)
+    texts = [c for c, kind in want.dtypes if kind == "string"]
+    clean = lambda df: sorted(tuple(x or "" for x in r) for r in df.select(*texts).collect())
+    assert clean(stored) == clean(want)
+
+
+def test_utc_text_in_a_zone_with_daylight_saving(spark):
+    import datetime
+    from tarmac.functions.columns import utc_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        at = [datetime.datetime(2026, 3, 8, 2, 30, 9, tzinfo=datetime.timezone.utc),
+              datetime.datetime(2026, 11, 1, 1, 59, 59, tzinfo=datetime.timezone.utc)]
+        df = spark.createDataFrame([(t,) for t in at], "t timestamp")
+        got = [tuple(r) for r in df.select(utc_text("t", "yyyy-MM-dd HH:mm"), utc_text("t", "yyyyMMddHHmmss")).collect()]
+        assert got == [("2026-03-08 02:30", "20260308023009"), ("2026-11-01 01:59", "20261101015959")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_obj_faces_must_be_triangles(spark, tmp_dir):
+    """The mesh file is made up for the test."""
+    import os
+    import pytest
+    from tarmac.sources.obj import FaceError, read_obj_meshes
+    with open(os.path.join(tmp_dir, "quad.obj"), "w") as f:
+        f.write("v 0 0 0\nv 1 0 0\nv 1 1 0\nv 0 1 0\nf 1 2 3 4\n")
+    with pytest.raises(FaceError):
+        read_obj_meshes(spark, tmp_dir)

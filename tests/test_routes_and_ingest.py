@@ -25,6 +25,10 @@ ROUTE_CASES = [
     ('{"a":1}', None, True),
     ("[null]", None, True),
     ('[{"a":1}]', None, True),
+    ('["a\\qb"]', None, True),
+    ('["a\tb"]', None, True),
+    ("[" + ", ".join(f'"S{k}"' for k in range(10_000)) + "]", [f"S{k}" for k in range(10_000)], False),
+    ('["' + "x\\n" * 20_000 + '"]', ["x\n" * 20_000], False),
 ]
 
 
@@ -130,6 +134,27 @@ def test_load_dataset_all_or_nothing(spark, sf01, tmp_dir):
     assert not os.path.exists(warehouse)
 
 
+def test_a_short_row_stops_the_whole_dataset(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "feeds")
+    os.makedirs(folder)
+    _write_csv(os.path.join(folder, "roads.csv"), "segment_id,road_id", ["S1,R1"])
+    _write_csv(os.path.join(folder, "truck_profiles.csv"), "truck_id,max_weight_tons,height_m,width_m,hazmat",
+               ["T1,10.5,4,2.5,1", "T2,10.5"])
+    warehouse = os.path.join(tmp_dir, "wh")
+    out = {r.table_name: r.status for r in ingest.load_dataset(spark, folder, warehouse).collect()}
+    assert out["truck_profiles"] == "failed" and out["roads"] == "not written" and not os.path.exists(warehouse)
+
+
+@pytest.mark.parametrize("table", ["incidents", "historical_speeds"])
+def test_reload_after_a_stopped_first_load_adds_nothing(spark, data_dir, tmp_dir, table):
+    """Without _SUCCESS a folder looks as if its first load was stopped while files were put in place."""
+    target, feed = os.path.join(tmp_dir, "store"), os.path.join(data_dir, "sf0.001", f"{table}.parquet")
+    added = ingest.load_table(spark, table, feed, target)
+    os.remove(os.path.join(target, "_SUCCESS"))
+    assert ingest.load_table(spark, table, feed, target) == 0
+    assert added == ingest.read_stored(spark, target, ingest.SPECS[table]).count() > 0
+
+
 def test_load_dataset_twice_adds_nothing(spark, sf01, tmp_dir):
     warehouse = os.path.join(tmp_dir, "wh")
     first = {r.table_name: r for r in ingest.load_dataset(spark, sf01, warehouse).collect()}
