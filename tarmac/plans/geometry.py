@@ -55,8 +55,15 @@ def crop_to_box(spark: SparkSession, folder: str) -> DataFrame:
     return ops.elements(ops.crop_to_box(*_mesh(spark, folder), scale=CROP_SCALE))
 
 
+def stored_mesh(spark: SparkSession, mesh: ops.Mesh, purpose: str) -> ops.Mesh:
+    """The mesh written as two tables, ``vertices`` and ``triangles``, in a folder of its own, and read back."""
+    work = new_work_dir(spark, purpose)
+    return ops.Mesh(materialize(mesh.vertices, f"{work}/vertices"), materialize(mesh.triangles, f"{work}/triangles"))
+
+
 def drop_unreferenced_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.drop_unreferenced_vertices(*_mesh(spark, folder)).vertices.select(
+    mesh = ops.drop_unreferenced_vertices(*_mesh(spark, folder))
+    return stored_mesh(spark, mesh, "referenced-mesh").vertices.select(
         "model_id", "vertex_id", "old_vertex_id", "x", "y", "z")
 
 
@@ -69,7 +76,8 @@ def drop_duplicate_triangles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_duplicate_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    mapping, _ = ops.merge_duplicate_vertices(*_mesh(spark, folder))
+    mapping, mesh = ops.merge_duplicate_vertices(*_mesh(spark, folder))
+    stored_mesh(spark, mesh, "merged-mesh")
     return mapping
 
 
@@ -86,7 +94,7 @@ def clip_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clip_mesh(spark: SparkSession, folder: str) -> DataFrame:
-    m = ops.clip_mesh(*_mesh(spark, folder))
+    m = stored_mesh(spark, ops.clip_mesh(*_mesh(spark, folder)), "clipped-mesh")
     v = m.vertices.select("model_id", F.lit("vertex").alias("element"), F.col("vertex_id").alias("id"),
                           F.col("old_vertex_id").alias("old_id"))
     t = m.triangles.select("model_id", F.lit("triangle").alias("element"), F.col("triangle_id").alias("id"),
@@ -150,12 +158,14 @@ def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     repeated faces, merge repeated vertices, fix non-manifold edges, smooth, and
     recompute normals.
 
-    Returns the cleaned vertices with their new normals.
+    The finished mesh, vertices and faces, is stored in the scratch folder; returns its vertices
+    with their new normals.
     """
     m = cleanup_stages(spark, folder)[-1][1]
     smoothed = ops.smooth_taubin(m.vertices, m.triangles, iterations=5)
     normals = ops.vertex_normals(smoothed, m.triangles)
-    return smoothed.join(normals, ["model_id", "vertex_id"])
+    finished = ops.Mesh(smoothed.join(normals, ["model_id", "vertex_id"]), m.triangles)
+    return stored_mesh(spark, finished, "clean-mesh").vertices
 
 
 def mesh_cleanup_stages(spark: SparkSession, folder: str) -> DataFrame:

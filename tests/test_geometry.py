@@ -194,3 +194,20 @@ def test_non_manifold_repair_leaves_no_edge_over_shared(spark, data_dir):
         f = valid[key]
         edges = {(f.model_id, min(p, q), max(p, q)) for p, q in ((f.v0, f.v1), (f.v1, f.v2), (f.v2, f.v0)) if p != q}
         assert any(before[e] > 2 for e in edges)
+
+
+def test_stored_meshes_name_only_their_own_vertices(spark, data_dir):
+    import glob
+    import os
+    from tarmac.plans import geometry
+    from tarmac.session import scratch_root
+    jobs = {"referenced-mesh": geometry.drop_unreferenced_vertices, "merged-mesh": geometry.merge_duplicate_vertices,
+            "clipped-mesh": geometry.clip_mesh, "clean-mesh": geometry.mesh_cleanup}
+    for purpose, job in jobs.items():
+        before = set(glob.glob(f"{scratch_root(spark)}/{purpose}-*"))
+        job(spark, os.path.join(data_dir, "sf0.001"))
+        [folder] = set(glob.glob(f"{scratch_root(spark)}/{purpose}-*")) - before
+        ids = {(r.model_id, r.vertex_id) for r in spark.read.parquet(f"{folder}/vertices").collect()}
+        faces = spark.read.parquet(f"{folder}/triangles").collect()
+        lost = [t for t in faces if not {(t.model_id, v) for v in (t.v0, t.v1, t.v2)} <= ids]
+        assert faces and (not lost or purpose == "merged-mesh"), purpose  # merging keeps faces that were broken before
