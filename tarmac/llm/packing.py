@@ -16,7 +16,7 @@ import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ class WordIds:
     The vocabulary never joins characters across blanks, so a text's ids are those of its words.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
@@ -47,9 +47,12 @@ class WordIds:
             self.known.clear()
         new = list(set(chain.from_iterable(split)).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (x.ids for x in found)))
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), dtype="<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, found), initial=0)]
+        self.known.update(zip(new, (ids[a:b] for a, b in zip(ends, ends[1:]))))  # as bytes, which join fast
+        end = end_id.to_bytes(4, "little")
         for words in split:
-            yield np.array([*chain.from_iterable(map(self.known.__getitem__, words)), end_id], dtype="<u4")
+            yield np.frombuffer(b"".join([*map(self.known.__getitem__, words), end]), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
