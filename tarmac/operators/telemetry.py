@@ -60,10 +60,12 @@ def poll_outcome(parsed: DataFrame) -> DataFrame:
 
 def sol_blocks(polls: DataFrame) -> DataFrame:
     """One row per listed sol of each successful poll: target, ts, sol, position, blk (variant)."""
-    parsed = parse_polls(polls)
-    good = parsed.where((F.col("http_status") == 200) & F.col("doc").isNotNull()
-                        & (F.size("sol_keys") > 0))
-    rows = good.select("target", "ts", "doc", F.posexplode("sol_keys").alias("pos", "sol"))
+    return _blocks(parse_polls(polls).where((F.col("http_status") == 200) & F.col("doc").isNotNull()
+                                            & (F.size("sol_keys") > 0)))
+
+
+def _blocks(parsed: DataFrame) -> DataFrame:
+    rows = parsed.select("target", "ts", "doc", F.posexplode("sol_keys").alias("pos", "sol"))
     blk = F.when(F.map_contains_key("doc", F.col("sol")), F.col("doc")[F.col("sol")])
     return rows.select("target", "ts", "sol", "pos", blk.alias("blk"))
 
@@ -112,35 +114,29 @@ def wind_direction_counts(sols: DataFrame) -> DataFrame:
             .select("target", "ts", "sol", "dir", F.col("deg_value").cast("string").alias("deg"), "count"))
 
 
-HEALTH_STATE = ("target string, errors_total bigint, last_update struct<http_status:int,duration_s:double>, "
-                "last_success double")
+def poll_outcomes(polls: DataFrame) -> DataFrame:
+    """What the health gauges need of each poll: target, ts, http_status, duration_s and outcome."""
+    return poll_outcome(parse_polls(polls)).select("target", "ts", "http_status", "duration_s", "outcome")
+
+
+def poll_health(polls: DataFrame) -> DataFrame:
+    """The exporter's health gauges after each poll, per target in ts order."""
+    return health_gauges(poll_outcomes(polls))
 
 
-def poll_health(polls: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """The exporter's health gauges after each poll, per target in ts order.
+def health_gauges(outcomes: DataFrame) -> DataFrame:
+    """Health gauges from the rows of :func:`poll_outcomes`, in whatever order these arrived.
 
     Running error counts and carried-forward values are computed per
     (target, day) and joined with the totals of earlier days, so a target's
-    whole history never has to sit in one task.  ``initial`` (schema
-    :data:`HEALTH_STATE`) continues from the gauges left by earlier polls.
+    whole history never has to sit in one task.
     """
-    p = poll_outcome(parse_polls(polls.select("target", "ts", "http_status", "duration_s", "body")))
     outcome = F.col("outcome")
     update = F.when(outcome != "raised", F.struct("http_status", "duration_s"))
     success = F.when(outcome == "ok", epoch_seconds("ts"))
     errors = F.when(outcome.isin("raised", "status", "malformed"), 1).otherwise(0).cast("long")
-    run = running_values(p.select("target", "ts", "outcome", "http_status", "duration_s"), ["target"], ["ts"],
-                         F.floor(F.unix_micros("ts") / MICROS_PER_DAY),
-                         sums={"errors_total": errors},
-                         lasts={"last_update": update,
-                                "last_success": success})
-    if initial is not None:
-        run = (run.join(initial.select("target", F.col("errors_total").alias("__e0"),
-                                       F.col("last_update").alias("__u0"), F.col("last_success").alias("__s0")),
-                        "target", "left")
-               .withColumn("errors_total", F.col("errors_total") + F.coalesce("__e0", F.lit(0)))
-               .withColumn("last_update", F.coalesce("last_update", "__u0"))
-               .withColumn("last_success", F.coalesce("last_success", "__s0")))
+    run = running_values(outcomes, ["target"], ["ts"], F.floor(F.unix_micros("ts") / MICROS_PER_DAY),
+                         sums={"errors_total": errors}, lasts={"last_update": update, "last_success": success})
     return run.select(
         "target", "ts", F.when(outcome == "ok", 1).otherwise(0).alias("up"),
         F.coalesce(F.col("last_update.http_status"), F.lit(0)).alias("http_status"),
@@ -156,28 +152,25 @@ def _sample(metric: str | Column, labels: Column, ts: Column, value: Column) ->
                     value.cast("double").alias("value"))
 
 
-def health_state(health: DataFrame) -> DataFrame:
-    """Gauges left by the last poll of each target (schema :data:`HEALTH_STATE`)."""
-    last = health.groupBy("target").agg(F.max_by(F.struct("*"), "ts").alias("h"))
-    return last.select("target", F.col("h.errors_total").alias("errors_total"),
-                       F.struct(F.col("h.http_status").alias("http_status"),
-                                F.col("h.duration_s").alias("duration_s")).alias("last_update"),
-                       F.col("h.last_success_unix").alias("last_success"))
+def poll_exporter(polls: DataFrame) -> DataFrame:
+    """The labelled samples the exporter publishes at each poll: health, then weather per sol."""
+    return health_samples(poll_health(polls)).unionByName(weather_samples(polls))
 
 
-def poll_exporter(polls: DataFrame, health: DataFrame | None = None) -> DataFrame:
-    """The labelled samples the exporter publishes at each poll: health, then weather per sol."""
-    health = health if health is not None else poll_health(polls)
+def health_samples(health: DataFrame) -> DataFrame:
+    """The health gauges as labelled samples."""
     tmap = F.create_map(F.lit("target"), F.col("target"))
-    health_rows = health.select(F.explode(F.array(
+    return health.select(F.explode(F.array(
         _sample("wx_api_up", tmap, F.col("ts"), F.col("up")),
         _sample("wx_http_status", tmap, F.col("ts"), F.col("http_status")),
         _sample("wx_request_duration_seconds", tmap, F.col("ts"), F.col("duration_s")),
         _sample("wx_errors_total", tmap, F.col("ts"), F.col("errors_total")),
-        _sample("wx_last_fetch_unix", tmap, F.col("ts"), F.col("last_success_unix")))).alias("s"))
+        _sample("wx_last_fetch_unix", tmap, F.col("ts"), F.col("last_success_unix")))).alias("s")).select("s.*")
+
 
-    ok = poll_outcome(parse_polls(polls)).where(F.col("outcome") == "ok").select("target", "ts")
-    sols = sol_blocks(polls).join(ok, ["target", "ts"], "left_semi")
+def weather_samples(polls: DataFrame) -> DataFrame:
+    """The labelled weather samples of every successful poll; no poll depends on another."""
+    sols = _blocks(poll_outcome(parse_polls(polls)).where(F.col("outcome") == "ok"))
     metric_of = F.create_map(*[F.lit(x) for kv in SENSOR_METRICS.items() for x in kv])
     sensors = sensor_triplets(sols).select(_sample(
         metric_of[F.col("sensor")],
@@ -193,8 +186,7 @@ def poll_exporter(polls: DataFrame, health: DataFrame | None = None) -> DataFram
         F.create_map(F.lit("target"), F.col("target"), F.lit("sol"), F.col("sol"),
                      F.lit("dir"), F.col("dir"), F.lit("deg"), F.col("deg")),
         F.col("ts"), F.col("count")).alias("s"))
-    return (health_rows.unionByName(sensors).unionByName(seasons).unionByName(winds)
-            .select("s.metric", "s.labels", "s.ts", "s.value"))
+    return sensors.unionByName(seasons).unionByName(winds).select("s.*")
 
 
 # ---------------------------------------------------------------------------

@@ -256,8 +256,8 @@ def poll_exporter_stream(spark: SparkSession, folder: str) -> DataFrame:
     from tarmac.session import new_work_dir
     from tarmac.streaming import polls as stream
     work = new_work_dir(spark, "poll-exporter")
-    q = stream.start_poll_exporter(spark, stream.poll_stream(spark, folder, "polls.parquet"),
-                                   f"{work}/samples", f"{work}/state", f"{work}/checkpoint", available_now=True)
+    q = stream.start_poll_exporter(stream.poll_stream(spark, folder, "polls.parquet"), f"{work}/samples",
+                                   f"{work}/checkpoint", available_now=True)
     q.awaitTermination()
     return stream.exported_samples(spark, f"{work}/samples")
 

@@ -1,11 +1,10 @@
 """Recorded API polls turned into exporter samples as a stream.
 
-Each micro-batch computes the health gauges of its polls continuing from the
-state the previous batch left (error count, last status and duration, last
-success per target), emits the batch's samples, and stores the new state as
-a versioned table.  Batches are written under their batch id, so a replayed
-batch rewrites its own output and state version; polls of a target are
-expected to arrive in ts order.
+Each micro-batch stores what depends on its polls alone: their weather samples and
+their outcomes.  The health gauges (error count, last status and duration, last
+success) run over all polls of a target in time order, so they are computed from the
+stored outcomes on read; polls may arrive in any order.  Batches are written under
+their batch id, so a replayed batch rewrites its own output.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
-from tarmac.operators import ingest
 from tarmac.operators import telemetry as ops
 
 
@@ -26,32 +24,11 @@ def poll_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     return reader.parquet(folder)
 
 
-def _previous_state(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
-    """The state version written by the newest earlier batch (empty before the first)."""
-    if ingest.path_exists(spark, state):
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(state)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        ids = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name.split("=", 1)[1]))
-        earlier = [i for i in ids if i < batch_id]
-        if earlier:
-            return spark.read.schema(ops.HEALTH_STATE).parquet(f"{state}/batch={max(earlier)}")
-    return spark.createDataFrame([], ops.HEALTH_STATE)
-
-
-def start_poll_exporter(spark: SparkSession, polls: DataFrame, out: str, state: str, checkpoint: str,
-                        available_now: bool = False, trigger_seconds: int = 20) -> StreamingQuery:
+def start_poll_exporter(polls: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                        trigger_seconds: int = 20) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
-        initial = _previous_state(spark, state, batch_id)
-        health = ops.poll_health(batch, initial)
-        merged = ops.health_state(health).unionByName(initial.join(
-            health.select("target").distinct(), "target", "left_anti"))
-        ops.poll_exporter(batch, health).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        merged.write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
+        ops.weather_samples(batch).write.mode("overwrite").parquet(f"{out}/weather/batch={batch_id}")
+        ops.poll_outcomes(batch).write.mode("overwrite").parquet(f"{out}/outcomes/batch={batch_id}")
 
     writer = polls.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -60,4 +37,6 @@ def start_poll_exporter(spark: SparkSession, polls: DataFrame, out: str, state:
 
 
 def exported_samples(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch")
+    """All samples of the polls stored so far, as a batch run over the same polls gives them."""
+    health = ops.health_gauges(spark.read.parquet(f"{out}/outcomes").drop("batch"))
+    return ops.health_samples(health).unionByName(spark.read.parquet(f"{out}/weather").drop("batch"))

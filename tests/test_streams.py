@@ -45,7 +45,7 @@ def test_poll_exporter_stream_equals_batch(spark, sf01, tmp_dir):
     os.makedirs(src)
     cuts = ["2026-03-20", "2026-04-15", "2026-05-10"]
     bounds = [None] + cuts + [None]
-    for i in range(len(bounds) - 1):
+    for i in (2, 0, 3, 1):   # files arrive out of time order
         part = polls
         if bounds[i]:
             part = part.where(F.col("ts") >= F.lit(bounds[i]).cast("timestamp"))
@@ -57,9 +57,8 @@ def test_poll_exporter_stream_equals_batch(spark, sf01, tmp_dir):
             if f.endswith(".parquet"):
                 os.link(os.path.join(out, f), os.path.join(src, f"polls{i}.parquet"))
         time.sleep(0.01)
-        q = pstream.start_poll_exporter(spark, pstream.poll_stream(spark, src), os.path.join(tmp_dir, "out"),
-                                        os.path.join(tmp_dir, "state"), os.path.join(tmp_dir, "ckpt"),
-                                        available_now=True)
+        q = pstream.start_poll_exporter(pstream.poll_stream(spark, src), os.path.join(tmp_dir, "out"),
+                                        os.path.join(tmp_dir, "ckpt"), available_now=True)
         q.awaitTermination()
     got = pstream.exported_samples(spark, os.path.join(tmp_dir, "out"))
     expected = ops.poll_exporter(polls)
