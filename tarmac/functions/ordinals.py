@@ -87,21 +87,22 @@ def exact_quantile(df: DataFrame, group_cols: Sequence[str], value: str, q: floa
                    out: str = "quantile") -> DataFrame:
     """Exact q-quantile of the non-NULL ``value`` per group, interpolated at q*(n-1).
 
-    The values are range-partitioned by (group, value), so each partition holds
-    a contiguous slice of every group's order; ranks are chunked ordinals with
-    the partition as chunk, and only the two order statistics around q*(n-1)
-    are kept.  No group's values are ever buffered in one task.
+    Equal values are counted first, so a value that fills most of a group is one row
+    from then on.  The distinct values are range-partitioned by (group, value), each
+    partition holding a contiguous slice of every group's order, and only the values
+    at the two positions around q*(n-1) are kept.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("__v"))
-    ranged = vals.repartitionByRange(*group_cols, "__v").withColumn("__part", F.spark_partition_id())
-    ranked = ordinal_within(ranged, group_cols, ["__v"], F.col("__part"), "__rank")
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    counted = (df.where(F.col(value).isNotNull()).groupBy(*group_cols, F.col(value).cast("double").alias("distinct_value"))
+               .agg(F.count(F.lit(1)).alias("times")))
+    ranged = (counted.repartitionByRange(*group_cols, "distinct_value")
+              .withColumn("slice", F.spark_partition_id()))
+    ranked = running_values(ranged, group_cols, ["distinct_value"], F.col("slice"), sums={"up_to": F.col("times")})
     pos = (F.col("__n") - 1) * F.lit(float(q))
-    bounds = counts.select(*group_cols, pos.alias("__pos"), F.floor(pos).cast("long").alias("__lo"),
-                           F.ceil(pos).cast("long").alias("__hi"))
+    bounds = counted.groupBy(*group_cols).agg(F.sum("times").alias("__n")).select(
+        *group_cols, pos.alias("__pos"), F.floor(pos).cast("long").alias("__lo"), F.ceil(pos).cast("long").alias("__hi"))
     picked = (ranked.join(bounds, list(group_cols))
-              .where((F.col("__rank") == F.col("__lo")) | (F.col("__rank") == F.col("__hi")))
+              .where((F.col("up_to") > F.col("__lo")) & (F.col("up_to") - F.col("times") <= F.col("__hi")))
               .groupBy(*group_cols, "__pos", "__lo")
-              .agg(F.min("__v").alias("__a"), F.max("__v").alias("__b")))
+              .agg(F.min("distinct_value").alias("__a"), F.max("distinct_value").alias("__b")))
     frac = F.col("__pos") - F.col("__lo")
     return picked.select(*group_cols, (F.col("__a") + frac * (F.col("__b") - F.col("__a"))).alias(out))
