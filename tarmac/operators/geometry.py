@@ -56,7 +56,7 @@ def valid_faces(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
 
 
 def face_positions(vertices: DataFrame, faces: DataFrame) -> DataFrame:
-    """Faces with their corner coordinates x0..z2 (faces must be valid)."""
+    """Faces with their corner coordinates x0..z2; those that name an absent vertex drop out."""
     return _corner_join(faces, vertices, values=AXES)
 
 
@@ -124,7 +124,7 @@ def _unit(x: Column, y: Column, z: Column) -> list[Column]:
 
 def vertex_normals(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """Area-weighted vertex normals: the normalised sum of adjacent faces' cross products."""
-    faces = _cross(face_positions(vertices, valid_faces(vertices, triangles)))
+    faces = _cross(face_positions(vertices, triangles))
     per_corner = faces.select("model_id", F.explode(F.array(*CORNERS)).alias("vertex_id"), "cx", "cy", "cz")
     sums = per_corner.groupBy("model_id", "vertex_id").agg(
         F.sum("cx").alias("sx"), F.sum("cy").alias("sy"), F.sum("cz").alias("sz"))
@@ -227,7 +227,7 @@ def sample_surface(vertices: DataFrame, triangles: DataFrame, n: int = 10_000) -
     points in proportion to its area; the position inside the face comes from
     a hash of (model, face, k), so reruns give the same cloud.
     """
-    faces = _cross(face_positions(vertices, valid_faces(vertices, triangles)))
+    faces = _cross(face_positions(vertices, triangles))
     faces = faces.where(F.col("area") > 0)
     cum = running_values(faces, ["model_id"], ["triangle_id"], F.floor(F.col("triangle_id") / ID_CHUNK),
                          sums={"cum_area": F.col("area")})
@@ -273,18 +273,22 @@ def trim_by_quantile(vertices: DataFrame, triangles: DataFrame, score: str = "sc
     return Mesh(kept, _kept_faces(triangles, kept))
 
 
-def crop_to_box(vertices: DataFrame, triangles: DataFrame, scale: float = 1.05) -> Mesh:
-    """Keep vertices inside the bounding box scaled by ``scale`` about the vertex mean."""
-    box = bounding_box(vertices)
-    v = vertices.join(box.select("model_id", *[f"{s}_{a}" for s in ("min", "max", "mean") for a in AXES]),
-                      "model_id")
+def crop_to_box(vertices: DataFrame, triangles: DataFrame, scale: float = 1.05,
+                original: DataFrame | None = None) -> Mesh:
+    """Keep vertices inside a bounding box scaled by ``scale`` about its vertices' mean.
+
+    The box is that of the same model in ``original``, by default of the mesh itself.  An axis on
+    which the box is flat removes nothing, and a model that ``original`` lacks stays whole.
+    """
+    box = bounding_box(vertices if original is None else original)
+    v = vertices.join(box.select("model_id", *[F.col(f"{s}_{a}").alias(f"__{s}_{a}")
+                                               for s in ("min", "max", "mean") for a in AXES]), "model_id", "left")
     inside = F.lit(True)
     for a in AXES:
-        mean = F.col(f"mean_{a}")
-        lo = mean + F.lit(scale) * (F.col(f"min_{a}") - mean)
-        hi = mean + F.lit(scale) * (F.col(f"max_{a}") - mean)
-        inside = inside & (F.col(a) >= lo) & (F.col(a) <= hi)
-    kept = v.where(inside).select(*vertices.columns)
+        low, high, mean = (F.col(f"__{s}_{a}") for s in ("min", "max", "mean"))
+        inside = inside & ((low == high) | F.col(a).between(mean + F.lit(scale) * (low - mean),
+                                                            mean + F.lit(scale) * (high - mean)))
+    kept = v.where(F.col("__min_x").isNull() | inside).select(*vertices.columns)
     return Mesh(kept, _kept_faces(triangles, kept))
 
 
@@ -353,7 +357,7 @@ def merge_duplicate_vertices(vertices: DataFrame, triangles: DataFrame) -> tuple
 
 def drop_non_manifold_edges(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     """Drop the smallest faces on every edge shared by more than two faces, in one parallel pass."""
-    faces = _cross(face_positions(vertices, valid_faces(vertices, triangles)))
+    faces = _cross(face_positions(vertices, triangles))
     edges = faces.select("model_id", "triangle_id", "area", F.explode(F.array(
         F.array(F.least("v0", "v1"), F.greatest("v0", "v1")),
         F.array(F.least("v1", "v2"), F.greatest("v1", "v2")),
@@ -363,8 +367,7 @@ def drop_non_manifold_edges(vertices: DataFrame, triangles: DataFrame) -> DataFr
     ranked = edges.select("*", F.count(F.lit(1)).over(w).alias("n"),
                           F.row_number().over(w.orderBy("area", "triangle_id")).alias("rk"))
     dropped = ranked.where(F.col("rk") <= F.col("n") - 2).select("model_id", "triangle_id").distinct()
-    return (valid_faces(vertices, triangles)
-            .join(dropped, ["model_id", "triangle_id"], "left_anti"))
+    return faces.select(*triangles.columns).join(dropped, ["model_id", "triangle_id"], "left_anti")
 
 
 def _neighbour_edges(vertices: DataFrame, triangles: DataFrame) -> DataFrame:

@@ -211,3 +211,16 @@ def test_stored_meshes_name_only_their_own_vertices(spark, data_dir):
         faces = spark.read.parquet(f"{folder}/triangles").collect()
         lost = [t for t in faces if not {(t.model_id, v) for v in (t.v0, t.v1, t.v2)} <= ids]
         assert faces and (not lost or purpose == "merged-mesh"), purpose  # merging keeps faces that were broken before
+
+
+def test_crop_to_the_box_of_another_mesh(spark):
+    """Points on a line: the original spans 0 to 10 with mean 5, and is flat in y and z."""
+    make = lambda xs: spark.createDataFrame([("m", i, float(x), 1.0, 2.0) for i, x in enumerate(xs)],
+                                            "model_id string, vertex_id long, x double, y double, z double")
+    faces = spark.createDataFrame([("m", 0, 1, 2, 3), ("m", 1, 0, 1, 2)],
+                                  "model_id string, triangle_id long, v0 long, v1 long, v2 long")
+    rebuilt = make([-0.5, -0.2, 5, 10.2]).unionByName(make([99]).selectExpr("'alone' AS model_id", "vertex_id", "x", "y", "z"))
+    cropped = ops.crop_to_box(rebuilt, faces, scale=1.05, original=make([0, 5, 10]))
+    assert sorted((r.model_id, r.vertex_id) for r in cropped.vertices.collect()) == [
+        ("alone", 0), ("m", 1), ("m", 2), ("m", 3)]
+    assert [r.triangle_id for r in cropped.triangles.collect()] == [0]
