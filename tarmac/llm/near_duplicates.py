@@ -255,10 +255,21 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """The input without the near-duplicates of a smaller id; rows without an id stay."""
-    groups = duplicate_groups(docs, doc_id, **options)
-    dropped = materialize(groups.where("NOT kept").select(F.col("doc_id").alias("dropped")).distinct(),
-                          new_work_dir(docs.sparkSession, "duplicates") + "/ids")
-    return (docs.select(packed(docs)).join(dropped, F.col("row")[doc_id] == F.col("dropped"), "left_anti")
-            .select("row.*"))
+def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The input with one row of each group of near-duplicates: that of the smallest id, if any has one.
+
+    Every row counts by itself, also if it repeats an id or has none.  The row keys are stored before
+    they are used, so they stay the same when a task runs again.
+    """
+    work = new_work_dir(docs.sparkSession, "duplicates")
+    rows = materialize(docs.select(F.monotonically_increasing_id().alias("key"), packed(docs)), f"{work}/rows")
+    groups = materialize(duplicate_groups(rows.select("key", F.col("row")[text].alias("text")), "key", "text", **options)
+                         .select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"), "kept"), f"{work}/groups")
+    members = materialize(
+        groups.join(groups.where("NOT kept").select("group").distinct(), "group", "left_semi")
+        .join(rows.select("key", F.col("row")[doc_id].cast("long").alias("id")), "key")
+        .select("group", "key", F.struct(F.col("id").isNull().alias("none"), "id", "key").alias("rank")), f"{work}/members")
+    first = members.groupBy("group").agg(F.min("rank").alias("first"))
+    dropped = materialize(members.join(first, "group").where(F.col("key") != F.col("first.key")).select("key"),
+                          f"{work}/dropped")
+    return rows.join(dropped, "key", "left_anti").select("row.*")
