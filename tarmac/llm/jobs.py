@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (boilerplate, chat, decontamination, language_model, near_duplicates, packing, passages,
+from tarmac.llm import (boilerplate, byte_tokens, chat, decontamination, language_model, near_duplicates, packing, passages,
                         personal_data, quality, secrets)
 
 
@@ -44,6 +44,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          "sequence_id", "offset", "tier", "step_group")
 
 
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with checksums of its ids and of the bytes they decode to."""
+    ids = _table(spark, folder, "documents").select("doc_id", byte_tokens.token_ids(F.col("text")).alias("ids"))
+    both = ids.select("doc_id", "ids", byte_tokens.token_bytes(F.col("ids")).alias("bytes"))
+    return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model of six sevenths of them."""
     return language_model.score(_table(spark, folder, "documents"))
