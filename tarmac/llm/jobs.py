@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (boilerplate, byte_tokens, chat, decontamination, language_model, near_duplicates, packing, passages,
-                        personal_data, quality, secrets)
+from tarmac.llm import (boilerplate, byte_tokens, chat, decontamination, hard_negatives, language_model, near_duplicates,
+                        packing, passages, personal_data, quality, secrets)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training text for each of its participants."""
     return chat.perspectives(_table(spark, folder, "conversations"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh label is moved on, to stand for labelling errors."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"),
+                                                      F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0)
