@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (boilerplate, byte_tokens, chat, decontamination, hard_negatives, language_model, near_duplicates,
-                        packing, passages, personal_data, quality, secrets)
+                        packing, passages, personal_data, quality, ranked_search, secrets)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,8 @@ def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     rows = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"),
                                                       F.col("embedding").alias("vector"))
     return hard_negatives.hard_negatives(rows, F.col("id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
