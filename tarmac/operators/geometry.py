@@ -13,10 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tarmac.functions.ordinals import exact_quantile, ordinal_within, running_values
 from tarmac.session import materialize, new_work_dir
@@ -134,84 +132,6 @@ def vertex_normals(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
     return j.select("model_id", "vertex_id", nx.alias("nx"), ny.alias("ny"), nz.alias("nz"))
 
 
-def _eigen_udf():
-    """Arrow-batched UDF: unit eigenvector of the smallest eigenvalue of each 3x3 covariance.
-
-    Built inside a function so it travels to the workers by value.
-    """
-    schema = StructType([StructField(n, DoubleType()) for n in ("nx", "ny", "nz")])
-
-    def smallest(cxx: pd.Series, cxy: pd.Series, cxz: pd.Series, cyy: pd.Series, cyz: pd.Series,
-                 czz: pd.Series) -> pd.DataFrame:
-        import numpy as np
-        import pandas as pd
-        m = np.stack([np.stack([cxx, cxy, cxz], -1), np.stack([cxy, cyy, cyz], -1),
-                      np.stack([cxz, cyz, czz], -1)], -2).astype(float)
-        if len(m) == 0:
-            return pd.DataFrame({"nx": [], "ny": [], "nz": []})
-        _, vecs = np.linalg.eigh(m)
-        v = vecs[:, :, 0]
-        nonzero = np.abs(v) > 1e-12
-        first = np.where(nonzero.any(axis=1), nonzero.argmax(axis=1), 0)
-        sign = np.sign(v[np.arange(len(v)), first])
-        sign[sign == 0] = 1.0
-        v = v * sign[:, None]
-        return pd.DataFrame({"nx": v[:, 0], "ny": v[:, 1], "nz": v[:, 2]})
-
-    return F.pandas_udf(smallest, schema)
-
-
-def estimate_normals(points: DataFrame, radius: float, max_nn: int = 30) -> DataFrame:
-    """Normal of each point from its up to ``max_nn`` nearest neighbours within ``radius``.
-
-    Points with identical coordinates are first collapsed into one position
-    with a multiplicity, so repeated points never pair with each other copy by
-    copy.  Neighbours are found with a grid-cell equi-join (cell edge =
-    radius, 27 cells searched); the nearest positions are taken until their
-    multiplicities reach ``max_nn``.  The normal is the smallest-eigenvalue
-    eigenvector of the neighbours' population covariance (weighted by
-    multiplicity, taken about the query point), first non-zero component
-    positive, computed in an Arrow-batched pandas UDF.  Fewer than 3
-    neighbours give (0, 0, 1).
-    """
-    positions = (points.groupBy("model_id", *[(F.col(a) + F.lit(0.0)).alias(a) for a in AXES])
-                 .agg(F.min("vertex_id").alias("pid"), F.count(F.lit(1)).alias("m")))
-    cells = [F.floor(F.col(a) / F.lit(radius)).cast("long").alias(f"c{a}") for a in AXES]
-    p = positions.select("model_id", "pid", "m", *AXES, *cells)
-    offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"), F.lit(k).alias("dz"))
-                        for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-    probes = p.select("model_id", F.col("pid").alias("qid"), *[F.col(a).alias(f"q{a}") for a in AXES],
-                      "cx", "cy", "cz", F.explode(offsets).alias("o"))
-    probes = probes.select("model_id", "qid", "qx", "qy", "qz", (F.col("cx") + F.col("o.dx")).alias("cx"),
-                           (F.col("cy") + F.col("o.dy")).alias("cy"), (F.col("cz") + F.col("o.dz")).alias("cz"))
-    pairs = probes.join(p, ["model_id", "cx", "cy", "cz"])
-    rel = [(F.col(a) - F.col(f"q{a}")).alias(f"d{a}") for a in AXES]
-    near = pairs.select("model_id", "qid", "pid", "m", *rel)
-    near = near.withColumn("d2", sum(F.col(f"d{a}") ** 2 for a in AXES)).where(F.col("d2") <= radius * radius)
-    before = Window.partitionBy("model_id", "qid").orderBy("d2", "pid").rowsBetween(Window.unboundedPreceding, -1)
-    taken = (near.withColumn("__before", F.coalesce(F.sum("m").over(before), F.lit(0)))
-             .withColumn("w", F.least(F.col("m"), F.lit(max_nn) - F.col("__before")).cast("double"))
-             .where(F.col("w") > 0))
-    sums = taken.groupBy("model_id", "qid").agg(
-        F.sum("w").alias("n"), *[F.sum(F.col("w") * F.col(f"d{a}")).alias(f"s{a}") for a in AXES],
-        *[F.sum(F.col("w") * F.col(f"d{a}") * F.col(f"d{b}")).alias(f"s{a}{b}")
-          for i, a in enumerate(AXES) for b in AXES[i:]])
-
-    def cov(a, b):
-        return F.col(f"s{a}{b}") / F.col("n") - (F.col(f"s{a}") / F.col("n")) * (F.col(f"s{b}") / F.col("n"))
-    enough = sums.where(F.col("n") >= 3).select(
-        "model_id", "qid",
-        _eigen_udf()(cov("x", "x"), cov("x", "y"), cov("x", "z"), cov("y", "y"), cov("y", "z"), cov("z", "z"))
-        .alias("nrm"))
-    at_position = positions.join(enough.withColumnRenamed("qid", "pid"), ["model_id", "pid"], "left")
-    out = (points.select("model_id", "vertex_id", *[(F.col(a) + F.lit(0.0)).alias(a) for a in AXES])
-           .join(at_position.select("model_id", *AXES, "nrm"), ["model_id", *AXES], "left"))
-    return out.select("model_id", "vertex_id",
-                      F.coalesce(F.col("nrm.nx"), F.lit(0.0)).alias("nx"),
-                      F.coalesce(F.col("nrm.ny"), F.lit(0.0)).alias("ny"),
-                      F.coalesce(F.col("nrm.nz"), F.lit(1.0)).alias("nz"))
-
-
 # Sampling and voxels -----------------------------------------------------------
 
 def _unit_hash(*cols: Column) -> Column:
@@ -219,8 +139,14 @@ def _unit_hash(*cols: Column) -> Column:
     return (F.pmod(F.xxhash64(*cols), F.lit(1 << 52)).cast("double") / float(1 << 52))
 
 
-def sample_surface(vertices: DataFrame, triangles: DataFrame, n: int = 10_000) -> DataFrame:
-    """``n`` points per mesh spread evenly over its surface.
+def surface_area(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
+    """The area of every model that has a surface."""
+    faces = _cross(face_positions(vertices, triangles))
+    return faces.groupBy("model_id").agg(F.sum("area").alias("area")).where(F.col("area") > 0)
+
+
+def scattered_points(vertices: DataFrame, triangles: DataFrame, n: int) -> DataFrame:
+    """``n`` points per mesh scattered over its surface in proportion to the area.
 
     Stratified area sampling: the surface is laid out face by face along
     [0, total area) and point k sits at (k + 0.5)/n of it, so each face gets

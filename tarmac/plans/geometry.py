@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import clouds
 from tarmac.operators import geometry as ops
 from tarmac.session import materialize, new_work_dir
 from tarmac.sources.tables import Tables
@@ -36,11 +37,17 @@ def vertex_normals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_surface(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.sample_surface(*_mesh(spark, folder), n=SAMPLES_PER_MESH)
+    return clouds.even_sample(*_mesh(spark, folder), n=SAMPLES_PER_MESH)
+
+
+def mesh_to_point_cloud(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mesh as an even point cloud with normals and colours, stored in the scratch folder."""
+    cloud = clouds.point_cloud(*_mesh(spark, folder), n=SAMPLES_PER_MESH).withColumnRenamed("vertex_id", "point_id")
+    return materialize(cloud, new_work_dir(spark, "point-clouds") + "/points")
 
 
 def estimate_normals(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.estimate_normals(Tables(spark, folder).vertices, radius=NORMAL_RADIUS, max_nn=30)
+    return clouds.estimate_normals(Tables(spark, folder).vertices, radius=NORMAL_RADIUS, max_nn=30)
 
 
 def voxelize(spark: SparkSession, folder: str) -> DataFrame:

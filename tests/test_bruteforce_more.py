@@ -155,7 +155,7 @@ def test_sample_surface_counts_and_containment(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     v = spark.read.parquet(f"{folder}/vertices.parquet")
     t = spark.read.parquet(f"{folder}/triangles.parquet")
-    pts = ops.sample_surface(v, t, n=300)
+    pts = ops.scattered_points(v, t, n=300)
     faces = ops._cross(ops.face_positions(v, ops.valid_faces(v, t)))
     with_area = {r.model_id for r in faces.where(F.col("area") > 0).select("model_id").distinct().collect()}
     per_model = {r.model_id: (r.n, r.ids) for r in pts.groupBy("model_id").agg(

@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from tarmac.operators import clouds
 from tarmac.operators import geometry as ops
 
 VSCHEMA = ("model_id string, vertex_id bigint, x double, y double, z double, nx double, ny double, nz double, "
@@ -98,7 +99,7 @@ def test_extremes_and_gradient(spark, square):
 
 def test_sample_surface_lies_on_the_plane(spark, square):
     v, t = square
-    pts = ops.sample_surface(v, t, n=500).collect()
+    pts = ops.scattered_points(v, t, n=500).collect()
     assert len(pts) == 500 and len({p.vertex_id for p in pts}) == 500
     assert all(p.z == 0.0 and 0 <= p.x <= 1 and 0 <= p.y <= 1 for p in pts)
 
@@ -106,7 +107,7 @@ def test_sample_surface_lies_on_the_plane(spark, square):
 def test_estimate_normals_on_a_plane(spark):
     rows = [("p", i * 10 + j, float(i), float(j), 0.0, None) for i in range(10) for j in range(10)]
     rows.append(("p", 1000, 50.0, 50.0, 50.0, None))
-    n = {r.vertex_id: (r.nx, r.ny, r.nz) for r in ops.estimate_normals(_v(spark, rows), radius=1.5).collect()}
+    n = {r.vertex_id: (r.nx, r.ny, r.nz) for r in clouds.estimate_normals(_v(spark, rows), radius=1.5).collect()}
     assert all(math.isclose(n[i][2], 1.0) for i in range(100))
     assert n[1000] == (0.0, 0.0, 1.0)
 
@@ -131,7 +132,7 @@ def test_estimate_normals_with_repeated_points_matches_brute_force(spark):
     pts += [pts[3]] * 40                       # a hot spot of repeated coordinates
     rows = [("c", i, x, y, z, None) for i, (x, y, z) in enumerate(pts)]
     got = {r.vertex_id: np.array([r.nx, r.ny, r.nz]) for r in
-           ops.estimate_normals(_v(spark, rows), radius=1.2, max_nn=30).collect()}
+           clouds.estimate_normals(_v(spark, rows), radius=1.2, max_nn=30).collect()}
     arr = np.array(pts)
     for i in range(len(pts)):
         d = np.sqrt(((arr - arr[i]) ** 2).sum(axis=1))
