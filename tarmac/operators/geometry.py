@@ -196,6 +196,7 @@ def trim_by_quantile(vertices: DataFrame, triangles: DataFrame, score: str = "sc
     thresholds = exact_quantile(vertices, ["model_id"], score, q, "__q")
     v = vertices.join(thresholds, "model_id", "left")
     kept = v.where(F.col("__q").isNull() | (F.col(score) > F.col("__q"))).drop("__q")
+    kept = materialize(kept, new_work_dir(vertices.sparkSession, "trimmed") + "/vertices")
     return Mesh(kept, _kept_faces(triangles, kept))
 
 
@@ -237,7 +238,8 @@ def drop_unreferenced_vertices(vertices: DataFrame, triangles: DataFrame) -> Mes
     """
     faces = valid_faces(vertices, triangles)
     used = faces.select("model_id", F.explode(F.array(*CORNERS)).alias("vertex_id")).distinct()
-    kept = _renumber(vertices.join(used, ["model_id", "vertex_id"], "left_semi"))
+    kept = materialize(_renumber(vertices.join(used, ["model_id", "vertex_id"], "left_semi")),
+                       new_work_dir(vertices.sparkSession, "referenced") + "/vertices")
     new_faces = _remap_faces(faces, kept)
     out = kept.select("model_id", F.col("new_id").alias("vertex_id"), F.col("vertex_id").alias("old_vertex_id"),
                       *[c for c in vertices.columns if c not in ("model_id", "vertex_id")])
@@ -272,7 +274,10 @@ def merge_duplicate_vertices(vertices: DataFrame, triangles: DataFrame) -> tuple
                   .join(survivor, ["model_id", *AXES])
                   .join(survivors.select("model_id", F.col("vertex_id").alias("survivor"), "new_id"),
                         ["model_id", "survivor"]))
-    mapping = per_vertex.select("model_id", "vertex_id", F.col("new_id").alias("new_vertex_id"))
+    mapping = materialize(per_vertex.select("model_id", "vertex_id", F.col("new_id").alias("new_vertex_id"), "survivor"),
+                          new_work_dir(vertices.sparkSession, "merged") + "/mapping")
+    survivors = mapping.where("vertex_id = survivor").select("model_id", "vertex_id", F.col("new_vertex_id").alias("new_id"))
+    mapping = mapping.drop("survivor")
     merged_v = (vertices.join(survivors, ["model_id", "vertex_id"])
                 .select("model_id", F.col("new_id").alias("vertex_id"),
                         *[c for c in vertices.columns if c not in ("model_id", "vertex_id")]))
@@ -281,19 +286,43 @@ def merge_duplicate_vertices(vertices: DataFrame, triangles: DataFrame) -> tuple
     return mapping, Mesh(merged_v, faces)
 
 
+def merge_at_positions(vertices: DataFrame, faces: DataFrame) -> Mesh:
+    """Merge used vertices with equal coordinates into the one of the smallest id; all ids stay as they were."""
+    work = new_work_dir(vertices.sparkSession, "merged-positions")
+    used = faces.select("model_id", F.explode(F.array(*CORNERS)).alias("vertex_id")).distinct()
+    at = vertices.join(used, ["model_id", "vertex_id"], "left_semi").withColumns({a: F.col(a) + F.lit(0.0) for a in AXES})
+    survivors = at.groupBy("model_id", *AXES).agg(F.min("vertex_id").alias("new_id"))
+    mapping = materialize(at.join(survivors, ["model_id", *AXES]).select("model_id", "vertex_id", "new_id"), f"{work}/mapping")
+    kept = at.join(mapping.where("vertex_id = new_id").select("model_id", "vertex_id"), ["model_id", "vertex_id"], "left_semi")
+    return Mesh(kept.select(*vertices.columns), _remap_faces(faces, mapping))
+
+
 def drop_non_manifold_edges(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
-    """Drop the smallest faces on every edge shared by more than two faces, in one parallel pass."""
+    """Drop faces until no edge has more than two, the smallest first and none needlessly.
+
+    The result is that of going through all faces from the largest and keeping each one that still has
+    room on its edges.  Only faces with a crowded edge matter.  In every round those stay that are among
+    the two largest left on all their crowded edges, and those go that find two larger ones settled.
+    """
+    work = new_work_dir(vertices.sparkSession, "manifold")
     faces = _cross(face_positions(vertices, triangles))
     edges = faces.select("model_id", "triangle_id", "area", F.explode(F.array(
-        F.array(F.least("v0", "v1"), F.greatest("v0", "v1")),
-        F.array(F.least("v1", "v2"), F.greatest("v1", "v2")),
-        F.array(F.least("v2", "v0"), F.greatest("v2", "v0")))).alias("edge"))
+        *[F.array(F.least(a, b), F.greatest(a, b)) for a, b in (("v0", "v1"), ("v1", "v2"), ("v2", "v0"))])).alias("edge"))
     edges = edges.where(F.col("edge")[0] != F.col("edge")[1]).distinct()
-    w = Window.partitionBy("model_id", "edge")
-    ranked = edges.select("*", F.count(F.lit(1)).over(w).alias("n"),
-                          F.row_number().over(w.orderBy("area", "triangle_id")).alias("rk"))
-    dropped = ranked.where(F.col("rk") <= F.col("n") - 2).select("model_id", "triangle_id").distinct()
-    return faces.select(*triangles.columns).join(dropped, ["model_id", "triangle_id"], "left_anti")
+    crowded = edges.groupBy("model_id", "edge").count().where("count > 2").select("model_id", "edge")
+    left = start = materialize(edges.join(crowded, ["model_id", "edge"]).withColumn("settled", F.lit(False)), f"{work}/0")
+    by_size = Window.partitionBy("model_id", "edge").orderBy(F.desc("area"), "triangle_id")
+    larger = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    turn = 0
+    while not left.where("NOT settled").isEmpty():
+        turn += 1
+        seen = left.select("*", F.row_number().over(by_size).alias("rank"), F.count_if("settled").over(larger).alias("above"))
+        verdict = seen.groupBy("model_id", "triangle_id").agg((F.max("rank") <= 2).alias("stays"), (F.max("above") >= 2).alias("goes"))
+        left = materialize(left.join(verdict, ["model_id", "triangle_id"]).where("NOT goes")
+                           .withColumn("settled", F.col("settled") | F.col("stays")).drop("stays", "goes"), f"{work}/{turn}")
+    gone = (start.select("model_id", "triangle_id").distinct()
+            .join(left.select("model_id", "triangle_id").distinct(), ["model_id", "triangle_id"], "left_anti"))
+    return faces.select(*triangles.columns).join(gone, ["model_id", "triangle_id"], "left_anti")
 
 
 def _neighbour_edges(vertices: DataFrame, triangles: DataFrame) -> DataFrame:
@@ -381,10 +410,9 @@ def clip_mesh(vertices: DataFrame, triangles: DataFrame, point: Sequence[float]
     keep their triangle_id with corners rewritten.
     """
     d = _plane_distance(vertices, point, normal)
-    kept = d.where(F.col("__d") <= 0).select(*vertices.columns)
-    faces = _kept_faces(triangles, kept)
-    numbered = _renumber(kept)
-    new_faces = _remap_faces(faces, numbered)
+    numbered = materialize(_renumber(d.where(F.col("__d") <= 0).select(*vertices.columns)),
+                           new_work_dir(vertices.sparkSession, "clipped") + "/vertices")
+    new_faces = _remap_faces(triangles, numbered)  # a face with a corner on the other side finds no new id for it
     out = numbered.select("model_id", F.col("new_id").alias("vertex_id"), F.col("vertex_id").alias("old_vertex_id"),
                           *[c for c in vertices.columns if c not in ("model_id", "vertex_id")])
     return Mesh(out, new_faces)

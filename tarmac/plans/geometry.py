@@ -175,6 +175,29 @@ def mesh_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     return stored_mesh(spark, finished, "clean-mesh").vertices
 
 
+def clean_rebuilt_mesh(spark: SparkSession, rebuilt: ops.Mesh, original: DataFrame) -> DataFrame:
+    """Clean a rebuilt mesh against the vertices of its original and keep all ids.
+
+    Trims low scores, crops to the original's box, drops degenerate and repeated faces, merges equal
+    positions, repairs crowded edges, smooths, and recomputes normals.  The finished mesh is stored as
+    two tables; the result has both, ``element`` telling faces (corners) from vertices (position, normal).
+    """
+    work = new_work_dir(spark, "rebuilt-mesh")
+    trimmed = ops.trim_by_quantile(rebuilt.vertices, rebuilt.triangles, score="score", q=0.05).vertices
+    inside = materialize(ops.crop_to_box(trimmed, rebuilt.triangles, scale=CLEANUP_CROP_SCALE, original=original)
+                         .vertices.select("model_id", "vertex_id", *ops.AXES), f"{work}/inside")
+    single = lambda faces: ops.drop_duplicate_triangles(ops.drop_degenerate_triangles(faces))
+    merged = ops.merge_at_positions(inside, materialize(single(ops.valid_faces(inside, rebuilt.triangles)), f"{work}/faces"))
+    faces = materialize(single(merged.triangles), f"{work}/merged")  # merging may make new ones of both kinds
+    faces = materialize(ops.drop_non_manifold_edges(merged.vertices, faces), f"{work}/triangles")
+    used = faces.select("model_id", F.explode(F.array(*ops.CORNERS)).alias("vertex_id")).distinct()
+    smoothed = ops.smooth_taubin(merged.vertices.join(used, ["model_id", "vertex_id"], "left_semi"), faces, iterations=5)
+    vertices = materialize(smoothed.join(ops.vertex_normals(smoothed, faces), ["model_id", "vertex_id"]), f"{work}/vertices")
+    return (vertices.withColumnRenamed("vertex_id", "id").withColumn("element", F.lit("vertex"))
+            .unionByName(faces.withColumnRenamed("triangle_id", "id").withColumn("element", F.lit("triangle")), allowMissingColumns=True)
+            .select("model_id", "element", "id", *ops.AXES, "nx", "ny", "nz", *ops.CORNERS))
+
+
 def mesh_cleanup_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Vertex and face counts per model after each cleanup stage (smoothing keeps both)."""
     stages = cleanup_stages(spark, folder)
