@@ -24,6 +24,7 @@ from tarmac.functions.columns import utc_date
 from tarmac.functions.routes import route_parts
 from tarmac.schemas import column_names
 from tarmac.session import materialize, new_work_dir
+from tarmac.sources import versions
 from tarmac.sources.feeds import ORDER, ROAD_ALIASES, read_feed
 
 PARTITION_COLUMN = "day"
@@ -220,8 +221,8 @@ def _append(rows: DataFrame, path: str, spec: TableSpec) -> int:
     return added.get["n"]
 
 
-def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
-    """Append the rows whose key is not stored yet; return how many were added.
+def _unseen(rows: DataFrame, stored: DataFrame | None, spec: TableSpec) -> DataFrame:
+    """The rows whose key isn't stored, ready to be appended.
 
     Date-partitioned tables include the partition column in the anti join and
     read only the stored days present in the new rows (a short list of
@@ -229,17 +230,33 @@ def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: Tabl
     """
     rows = _with_partition(rows, spec)
     keys = list(spec.keys)
-    if stored_exists(spark, path):
-        stored = spark.read.parquet(path)
+    if stored is not None:
         join_keys = keys
         if spec.partition_by_date_of:
             join_keys = keys + [PARTITION_COLUMN]
             days = [r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()]
             stored = stored.where(F.col(PARTITION_COLUMN).isin(days))
         rows = rows.join(stored.select(*join_keys), join_keys, "left_anti")
-    if spec.partition_by_date_of:
-        rows = rows.repartitionByRange(PARTITION_COLUMN, *keys)
-    return _append(rows, path, spec)
+    return rows.repartitionByRange(PARTITION_COLUMN, *keys) if spec.partition_by_date_of else rows
+
+
+def insert_if_absent(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
+    """Append the rows whose key is not stored yet; return how many were added."""
+    stored = spark.read.parquet(path) if stored_exists(spark, path) else None
+    return _append(_unseen(rows, stored, spec), path, spec)
+
+
+def add_unseen(spark: SparkSession, rows: DataFrame, folder: str, files: versions.Files, spec: TableSpec) -> int:
+    """Write the rows whose key no file of the version has, and add their folder to ``files``; return their number.
+
+    Nothing changes for readers until ``files`` is published.
+    """
+    path = versions.new_files(spec.name)
+    stored = versions.read(spark, folder, files, spec.name, spec.ddl) if files.get(spec.name) else None
+    added = _append(_unseen(rows, stored, spec), f"{folder}/{path}", spec)
+    if added:
+        files[spec.name] = [*files.get(spec.name, ()), path]
+    return added
 
 
 def append_rows(spark: SparkSession, rows: DataFrame, path: str, spec: TableSpec) -> int:
@@ -298,16 +315,15 @@ def load_dataset(spark: SparkSession, folder: str, warehouse: str,
                  labels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Load the seven feeds parents first, all tables or none.
 
-    Every present feed is read in full, typed and written to the shared scratch folder before any table
-    is stored; if one can't be read or fails a check, nothing is stored.  Returns one row per table: status
-    ('loaded', 'missing', 'failed' or 'not written'), rows read and rows added.
+    Every present feed is read and checked in full before any file is written.  All new rows are then
+    written aside and published together as the warehouse's next version, which :class:`StoredDataset`
+    reads.  A load that stops earlier changes nothing, and running it again completes it.  Returns one row
+    per table: status ('loaded', 'missing', 'failed' or 'not written'), rows read and rows added.
     """
-    labels = labels or {}
+    labels, warehouse = labels or {}, warehouse.rstrip("/")
     report: dict[str, list] = {}
-    staged: dict[str, tuple[TableSpec, DataFrame]] = {}
-    counts = None
+    feeds: dict[str, PreparedFeed] = {}
     folder_ok = path_exists(spark, folder)
-    work = new_work_dir(spark, "load")
     for table in LOAD_ORDER:
         path = find_feed(spark, folder, table) if folder_ok else None
         if path is None:
@@ -315,21 +331,35 @@ def load_dataset(spark: SparkSession, folder: str, warehouse: str,
             continue
         try:
             spec, typed, checks = _typed_feed(spark, table, path, labels.get(table))
-            staged[table] = spec, materialize(typed, f"{work}/{table}")
+            if path.endswith(".csv"):  # text is parsed in full once: a count alone would skip malformed rows
+                typed = materialize(typed, new_work_dir(spark, "load") + f"/{table}")
+            rows, problems = _outcomes(violation_counts(typed, spec, checks))[table]
+            feeds[table] = PreparedFeed(spec, rows, without_checks(typed))
+            report[table] = ["failed" if problems else "loaded", rows, 0]
         except (PySparkException, Py4JJavaError):  # a malformed row or header
             report[table] = ["failed", 0, 0]
-            continue
-        c = violation_counts(staged[table][1], spec, checks)
-        counts = c if counts is None else counts.unionByName(c)
-    for table, (rows, problems) in (_outcomes(counts) if counts is not None else {}).items():
-        report[table] = ["failed" if problems else "loaded", rows, 0]
-    failed = any(status == "failed" for status, _, _ in report.values())
-    for table in LOAD_ORDER:
-        if report[table][0] == "loaded" and failed:
-            report[table][0] = "not written"
-        elif report[table][0] == "loaded":
-            spec, typed = staged[table]
-            report[table][2] = insert_if_absent(spark, first_per_key(without_checks(typed), spec.keys),
-                                                f"{warehouse.rstrip('/')}/{table}", spec)
+    if any(status == "failed" for status, _, _ in report.values()):
+        for entry in report.values():
+            entry[0] = "not written" if entry[0] == "loaded" else entry[0]
+    elif feeds:
+        version, files = versions.current(spark, warehouse)
+        for table, feed in feeds.items():
+            rows = first_per_key(feed.typed, feed.spec.keys)
+            report[table][2] = add_unseen(spark, rows, warehouse, files, feed.spec)
+        versions.publish(spark, warehouse, version, files)
     rows = [(t, *report[t]) for t in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, status string, rows_read bigint, rows_added bigint")
+
+
+class StoredDataset:
+    """The tables of a warehouse as one version has them: ``StoredDataset(spark, warehouse).roads``."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.spark, self.warehouse = spark, warehouse.rstrip("/")
+        self.version, self.files = versions.current(spark, self.warehouse)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SPECS:
+            raise AttributeError(name)
+        ddl = SPECS[name].ddl
+        return versions.read(self.spark, self.warehouse, self.files, name, ddl).select(*column_names(ddl))

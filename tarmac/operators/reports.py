@@ -56,6 +56,13 @@ def _delivery_trucks(deliveries: DataFrame, trucks: DataFrame) -> DataFrame:
         trucks.select("truck_id", "max_weight_tons"), "truck_id")
 
 
+def _route(assignments: DataFrame) -> F.Column:
+    """The route's segments, from the feed's text or from the list that a load stores."""
+    if assignments.schema["route_segments"].dataType.typeName() == "array":
+        return F.coalesce("route_segments", F.array().cast("array<string>"))
+    return route_or_empty("route_segments")
+
+
 def route_duration_by_road_type(assignments: DataFrame, deliveries: DataFrame, trucks: DataFrame,
                                 roads: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` mean planned durations per (road type crossed, delivery priority).
@@ -68,7 +75,7 @@ def route_duration_by_road_type(assignments: DataFrame, deliveries: DataFrame, t
     mult = (_delivery_trucks(deliveries, trucks)
             .groupBy("delivery_id", "priority").agg(F.count(F.lit(1)).alias("m")))
     a = assignments.select("delivery_id", "planned_duration_min",
-                           F.array_distinct(route_or_empty("route_segments")).alias("route"))
+                           F.array_distinct(_route(assignments)).alias("route"))
     expanded = (a.join(mult, "delivery_id")
                 .select("priority", "m", "planned_duration_min", F.explode("route").alias("segment_id")))
     per_seg = expanded.groupBy("segment_id", "priority").agg(
@@ -125,7 +132,7 @@ def distance_vs_duration(assignments: DataFrame, deliveries: DataFrame, trucks:
     a = (assignments.where(F.col("planned_distance_km").isNotNull()
                            & F.col("planned_duration_min").isNotNull())
          .select("delivery_id", "planned_distance_km", "planned_duration_min",
-                 F.array_distinct(route_or_empty("route_segments")).alias("route")))
+                 F.array_distinct(_route(assignments)).alias("route")))
     seg_rows = roads.groupBy("segment_id").agg(F.count(F.lit(1)).alias("road_rows"))
     on_route = (a.join(_delivery_trucks(deliveries, trucks), "delivery_id")
                 .select("planned_distance_km", "planned_duration_min", "priority", "max_weight_tons",
