@@ -9,6 +9,7 @@ from tarmac.operators import ingest
 from tarmac.session import new_work_dir
 from tarmac.sources.feeds import ORDER, read_parquet_feed
 from tarmac.sources.tables import Tables, table_path
+from tarmac.streaming import incident_report
 from tarmac.streaming import incidents as stream
 
 
@@ -35,3 +36,13 @@ def ingest_incident_stream(spark: SparkSession, folder: str) -> DataFrame:
                                          available_now=True)
     query.awaitTermination()
     return ingest.read_stored(spark, target, stream.STREAM_SPEC)
+
+
+def live_incident_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the folder's incident events into a fresh report and read it."""
+    work = new_work_dir(spark, "incident-report")
+    segments = incident_report.prepare_segments(spark, table_path(folder, "roads"), f"{work}/segments")
+    events = stream.event_stream(spark, folder, "incident_events.parquet")
+    incident_report.start_incident_report(spark, events, segments, f"{work}/report", f"{work}/checkpoint",
+                                          available_now=True).awaitTermination()
+    return incident_report.current_report(spark, f"{work}/report")
