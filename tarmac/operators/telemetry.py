@@ -214,7 +214,7 @@ def select_series(samples: DataFrame, metric: str | None = None,
     for k, v in (equal or {}).items():
         cond = cond & (label("labels", k) == v)
     for k, rx in (pattern or {}).items():
-        cond = cond & label("labels", k).rlike(f"^(?:{rx})$")
+        cond = cond & label("labels", k).rlike(rf"^(?:{rx})\z")
     if start is not None:
         cond = cond & (F.col("ts") >= F.lit(start))
     if end is not None:

@@ -51,4 +51,4 @@ def new_files(table: str) -> str:
 def read(spark: SparkSession, folder: str, files: Files, table: str, ddl: str) -> DataFrame:
     """A table of a version with its declared columns and those its folders are partitioned by; no rows if it has no files."""
     paths = [f"{folder}/{path}" for path in files.get(table, ())]
-    return spark.read.option("basePath", f"{folder}/{table}").parquet(*paths) if paths else spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).option("basePath", f"{folder}/{table}").parquet(*paths) if paths else spark.createDataFrame([], ddl)
