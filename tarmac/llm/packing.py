@@ -33,19 +33,23 @@ OUT = ("doc_id long, start long, length long, doc_tokens long, sequence_id long,
 class WordIds:
     """Token ids of texts, looked up by blank-separated word; new words are encoded in batches.
 
-    The vocabulary never joins characters across blanks, so a text's ids are those of its words.
+    The vocabulary never joins characters across blanks and knows no capitals, so a text's ids are those
+    of its words in lower case.  Of the words met, those that came up lately are kept.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
-        self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
+        self.tokenizer, self.most, self.known, self.older = Tokenizer.from_file(path), most, {}, {}
 
     def texts(self, texts: list[bytes], end_id: int) -> Iterator[np.ndarray]:
-        split = [text.split() for text in texts]
+        split = [text.lower().split() for text in texts]
         if len(self.known) > self.most:
-            self.known.clear()
-        new = list(set(chain.from_iterable(split)).difference(self.known))
+            self.known, self.older = {}, self.known
+        missing = set(chain.from_iterable(split)).difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in again)
+        new = list(missing - again)
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(x.ids for x in found), dtype="<u4").tobytes()
         ends = [4 * n for n in accumulate(map(len, found), initial=0)]

@@ -28,20 +28,45 @@ OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Identifier-like words: five digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9/_-])(?=(?:[A-Za-z/_-]*+[0-9]){5})[A-Za-z0-9/_-]++"
 SPAN = "array<struct<start:int,end:int,kind:string,value:string>>"
+#: A span with the text before it, from which its pattern is taken.
+PLACED = "array<struct<start:int,end:int,kind:string,value:string,near:string>>"
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to each number of a non-empty array.
+
+    The numbers are added up within runs and then run by run, with runs as long as the cube root of the
+    array, so that even a hundred thousand take little time; a single pass would copy its result at every step.
+    """
+    total = lambda some: F.aggregate(some, F.lit(0), lambda a, b: a + b)
+    upto = lambda some: F.transform(some, lambda x, k: total(F.slice(some, 1, k + 1)))
+
+    def joined(runs: Column) -> Column:
+        return let(let(F.transform(runs, total), upto), lambda ends: F.flatten(F.transform(runs, lambda run, k: F.transform(
+            upto(run), lambda x: x + F.coalesce(F.get(ends, k - 1), F.lit(0))))))
+    return let(F.ceil(F.cbrt(F.size(numbers))).cast("int"), lambda width: let(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / width).cast("int")),
+        lambda k: F.slice(numbers, k * width + 1, width)), joined))
 
 
 def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
     """All matches with their positions in code points, from the lengths of matches and gaps."""
     def placed(found: Column, gaps: Column) -> Column:
-        step = lambda done, k: F.array_append(done, F.struct(
-            (F.coalesce(F.get(done, k - 1)["end"], F.lit(0)) + F.length(F.get(gaps, k))).alias("start"),
-            (F.coalesce(F.get(done, k - 1)["end"], F.lit(0)) + F.length(F.get(gaps, k))
-             + F.length(F.get(found, k))).alias("end"), F.lit(kind).alias("kind"), F.get(found, k).alias("value")))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array().cast(SPAN), step)
+        near = lambda k: F.concat(*[F.coalesce(F.get(x, k - back), F.lit("")) for back in (3, 2, 1) for x in (gaps, found)], F.get(gaps, k))
+        lengths = F.transform(found, lambda match, k: F.length(F.get(gaps, k)) + F.length(match))
+        return let(let(lengths, running_sums), lambda ends: F.transform(found, lambda match, k: F.struct(
+            (F.get(ends, k) - F.length(match)).alias("start"), F.get(ends, k).alias("end"), F.lit(kind).alias("kind"),
+            match.alias("value"), near(k).alias("near"))))
 
     matches = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
         F.size(found) > 0, let(F.split(text, pattern), lambda gaps: placed(found, gaps))))
-    return F.coalesce(F.when(text.rlike(needs), matches), F.array().cast(SPAN))
+    return F.coalesce(F.when(text.rlike(needs), matches), F.array().cast(PLACED))
+
+
+def _words_before(near: Column) -> Column:
+    """The two words before the one in which a span begins, read backwards from the span."""
+    blank, solid = r"[ \x09-\x0D]", r"[^ \x09-\x0D]"
+    return F.lower(F.reverse(F.regexp_extract(F.reverse(near), f"^{solid}*+{blank}++({solid}++{blank}++{solid}++)", 1)))
 
 
 def _luhn(digits: Column) -> Column:
@@ -90,14 +115,11 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     slim = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     others = lambda known: F.filter(_spans(body, "context", IDENTIFIER, "[0-9]"), lambda s: ~F.exists(
         known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    # The words before a mention are taken from the 60 characters before it.
-    before = lambda s: F.lower(F.regexp_extract(
-        F.substring(body, F.greatest(s["start"] - 60, F.lit(0)) + 1, F.least(s["start"], F.lit(60))),
-        r"([^ \x09-\x0D]+[ \x09-\x0D]+[^ \x09-\x0D]+)[ \x09-\x0D]+[^ \x09-\x0D]*$", 1))
     mention = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
-                                 s["value"].alias("value"), before(s).alias("pattern"))
+                                 s["value"].alias("value"), _words_before(s["near"]).alias("pattern"))
     found = let(known_spans(body), lambda known: F.struct(
-        known.alias("known"), F.transform(F.concat(known, others(known)), mention).alias("mentions")))
+        F.transform(known, lambda s: F.struct(
+            *[s[x].alias(x) for x in ("start", "end", "kind", "value")])).alias("known"), F.transform(F.concat(known, others(known)), mention).alias("mentions")))
     # The row number is written with its row, so it stays the same when a task is run again.
     rows = materialize(slim.select("doc_id", found.alias("found"), F.monotonically_increasing_id().alias("row"))
                        .select("row", "doc_id", "found.known", "found.mentions"), f"{work}/rows")
