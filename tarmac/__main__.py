@@ -16,9 +16,9 @@ import sys
 
 import importlib
 
-from tarmac.plans import geometry, incidents, ingest, reports, telemetry, traffic
+from tarmac.plans import dashboards, geometry, incidents, ingest, reports, segments, telemetry, traffic
 
-MODULES = (traffic, reports, ingest, incidents, telemetry, geometry)
+MODULES = (traffic, segments, reports, ingest, incidents, telemetry, dashboards, geometry)
 
 
 def describe(fn) -> str:

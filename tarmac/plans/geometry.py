@@ -37,6 +37,7 @@ def vertex_normals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_surface(spark: SparkSession, folder: str) -> DataFrame:
+    """Evenly spaced points over every mesh, the same number on each."""
     return clouds.even_sample(*_mesh(spark, folder), n=SAMPLES_PER_MESH)
 
 
@@ -47,6 +48,7 @@ def mesh_to_point_cloud(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def estimate_normals(spark: SparkSession, folder: str) -> DataFrame:
+    """A normal for every vertex from its nearest neighbours within a radius."""
     return clouds.estimate_normals(Tables(spark, folder).vertices, radius=NORMAL_RADIUS, max_nn=30)
 
 
