@@ -84,8 +84,13 @@ def test_latest_values_stream_restarts_equal_batch(spark, sf01, tmp_dir):
                 os.link(os.path.join(out, f), os.path.join(src, f"part{i}.parquet"))
         time.sleep(0.01)
         q = mstream.start_latest_values(mstream.sample_stream(spark, src), os.path.join(tmp_dir, "changes"),
-                                        os.path.join(tmp_dir, "ckpt"), available_now=True)
+                                        os.path.join(tmp_dir, "ckpt"), available_now=True, snapshot_every=2)
         q.awaitTermination()
+    # Two of the three batches are in the published snapshot, one comes after it.
+    assert os.listdir(os.path.join(tmp_dir, "changes", "changes", "after=1")) == ["batch=2"]
+    # A replayed batch that the snapshot holds already changes nothing.
+    old = mstream.latest_state(spark.read.parquet(os.path.join(src, "part0.parquet")))
+    mstream.store_changes(spark, old, 0, os.path.join(tmp_dir, "changes"))
     key = ["metric", F.to_json(F.map_from_entries(F.array_sort(F.map_entries("labels")))).alias("l"), "ts"]
     got = mstream.current_values(spark, os.path.join(tmp_dir, "changes")).select(*key)
     expected = ops.latest_values(spark.read.parquet(f"{sf01}/metric_samples.parquet")).select(*key)
