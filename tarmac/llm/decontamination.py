@@ -1,34 +1,53 @@
 """Benchmark items inside training documents.
 
 A short test item inside a long document has a tiny Jaccard similarity, so the search is by
-containment: each item is represented by the smallest hashes of its word shingles, as many as
-its size class asks for, and a document that holds the item holds nearly all of them.  Documents
-that share a minimum are candidates; their full shingle sets decide.
+containment.  Items are partitioned by size.  Each partition has a signature table of its own, the
+smallest hashes of every item's word shingles, and a threshold of its own: how many of these minima a
+document must hold to be a candidate.  Small items are represented whole, larger ones by a fixed number
+of minima, so one phrase that many items share doesn't make a candidate.  The exact share of shingles decides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, comb
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.columns import packed, shingles, words
+from tarmac.llm.columns import let, packed, shingles, words
 from tarmac.session import materialize, new_work_dir
 
+#: Most minima in a signature; items with no more shingles are compared whole.
+MINIMA = 32
 
-def _signatures(items: DataFrame, least: float, miss: float) -> DataFrame:
-    """``item_id`` and ``minimum``: the MinHash values each size class needs.
 
-    A shingle is missing from a document that holds the item with probability ``1 - least`` at
-    most, so ``k`` minima are all missing with probability ``(1 - least) ** k``.  Items are
-    partitioned by the power of two below their size; a class of longer items takes more minima,
-    as a lost long item costs more and its minima are still a small share of its shingles.
+def needed_minima(size: int, least: float, miss: float) -> int:
+    """How many of ``size`` minima a document must hold, so that one at the threshold fails with a chance of ``miss`` at most.
+
+    A document that holds a share ``least`` of an item holds each minimum with that chance.  The minima are
+    drawn without replacement, so their number varies less than the binomial one used here.
     """
-    first = 1
-    while (1 - least) ** first > miss and first < 64:
-        first += 1
-    size_class = F.floor(F.log2(F.size("set"))).cast("int")
-    taken = F.greatest(F.lit(first), F.lit(first - 4) + size_class)
-    return items.select("item_id", F.explode(F.slice(F.sort_array("set"), F.lit(1), taken)).alias("minimum"))
+    fails, needed = 0.0, 0
+    while needed < size:
+        fails += comb(size, needed) * least ** needed * (1 - least) ** (size - needed)
+        if fails > miss:
+            break
+        needed += 1
+    return max(needed, 1)
+
+
+def _signatures(items: DataFrame, least: float, miss: float) -> DataFrame:
+    """``item_id``, ``minimum`` and ``needed``: the signature table and threshold of every size partition."""
+    size = F.size("set")
+    whole = F.greatest(F.ceil(size * F.lit(least) - 1e-9), F.lit(1))
+    needed = F.when(size <= MINIMA, whole).otherwise(needed_minima(MINIMA, least, miss))
+    return items.select("item_id", needed.cast("int").alias("needed"),
+                        F.explode(F.slice(F.sort_array("set"), 1, MINIMA)).alias("minimum"))
+
+
+def _shingle_set(text: Column, lengths: list[int]) -> Column:
+    """The distinct shingles of all the given numbers of words."""
+    return let(words(F.lower(text)), lambda w: F.array_distinct(F.concat(*[shingles(w, n) for n in lengths])))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -36,30 +55,39 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                     miss: float = 1e-4) -> DataFrame:
     """Pairs ``doc_id``, ``item_id`` where the document holds at least ``least`` of the item's shingles.
 
-    Shingles are ``n`` lower-cased words.  Items of fewer words, and NULL texts, have none and are
-    never found.  ``containment`` is the exact share; a repeated id is reported once with its best
-    share.  ``miss`` bounds the chance that the search passes over a pair at the threshold.
+    Shingles are ``n`` lower-cased words; an item of fewer words is one shingle as a whole.  NULL and
+    empty items have none and are never found.  ``containment`` is the exact share; a repeated id is
+    reported once with its best share.  ``miss`` bounds the chance that the search passes over a pair at
+    the threshold.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "decontamination")
+    listed = words(F.lower(F.col(f"`{item_text}`")))
+    own = F.when(F.size("words") >= n, shingles(F.col("words"), n))
+    for short in range(1, n):
+        own = own.when(F.size("words") == short, shingles(F.col("words"), short))
     items = materialize(
-        benchmark.select(F.col(f"`{item_id}`").alias("item_id"),
-                         F.array_distinct(shingles(words(F.lower(F.col(f"`{item_text}`"))), n)).alias("set"))
-        .where(F.size("set") > 0), work + "/items")
-    minima = materialize(_signatures(items, least, miss), work + "/minima")
-    slim = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    hashed = shingles(words(F.lower("text")), n)
-    # The files of both small tables have a known size: Spark broadcasts them if it is small and shuffles otherwise.
+        benchmark.select(F.col(f"`{item_id}`").alias("item_id"), listed.alias("words"))
+        .select("item_id", F.least(F.size("words"), F.lit(n)).alias("length"), F.array_distinct(own).alias("set"))
+        .where(F.size("set") > 0).withColumn("item", F.xxhash64("item_id", "set")), work + "/items")
+    lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [n]  # n numbers at most
+    signatures = materialize(_signatures(items.select(F.col("item").alias("item_id"), "set").distinct(), least, miss),
+                             work + "/signatures")
+    # Rows that repeat an id are searched one by one, told apart by their texts.
+    slim = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(F.col(f"`{text}`")).alias("row"),
+                       _shingle_set(F.col(f"`{text}`"), lengths).alias("shingles"))
+    # The files of the small tables have a known size: Spark broadcasts them if it is small and shuffles otherwise.
     candidates = materialize(
-        slim.select("doc_id", F.explode(hashed).alias("minimum")).join(minima, "minimum")
-        .select("doc_id", "item_id").distinct(), work + "/candidates")
-    pairs = candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("items")).withColumnRenamed("doc_id", "id")
-    pairs = materialize(pairs, work + "/pairs")
-    sets = (slim.join(pairs, F.col("doc_id") == F.col("id"))
-            .select("doc_id", "items", F.array_distinct(hashed).alias("shingles"))
-            .select("doc_id", "shingles", F.explode("items").alias("item_id")))
-    share = F.size(F.array_intersect("set", "shingles")) / F.size("set")
-    return (sets.join(items, "item_id").select("doc_id", "item_id", share.alias("containment"))
+        slim.select("doc_id", "row", F.explode("shingles").alias("minimum")).join(signatures, "minimum")
+        .groupBy("doc_id", "row", F.col("item_id").alias("item"))
+        .agg(F.count(F.lit(1)).alias("held"), F.first("needed").alias("needed"))
+        .where("held >= needed").select("doc_id", "row", "item"), work + "/candidates")
+    parts = items.select("item", F.explode("set").alias("shingle")).distinct()
+    held = (slim.join(candidates.select("doc_id", "row").distinct(), ["doc_id", "row"], "left_semi")
+            .select("doc_id", "row", F.explode("shingles").alias("shingle")).join(parts, "shingle")
+            .groupBy("doc_id", "row", "item").agg(F.count(F.lit(1)).alias("held")))
+    return (held.join(candidates, ["doc_id", "row", "item"], "left_semi").join(items, "item")
+            .select("doc_id", "item_id", (F.col("held") / F.size("set")).alias("containment"))
             .where(F.col("containment") >= least)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
 

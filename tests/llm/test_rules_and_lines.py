@@ -56,11 +56,17 @@ def test_contained_items_match_shingle_sets(spark):
     texts = [prose(1, 400) + " " + items[k % 6] + " " + prose(2, 300) for k in range(8)] + [prose(9, 500), items[2]]
     half = items[5].split(" ")
     texts.append(prose(3, 100) + " " + " ".join(half[:len(half) // 2]))
+    texts += [prose(4, 50) + " too short " + prose(5, 50), "too", "too very short"]  # an item of two words is found whole
+    long_item = prose(77, 300).split(" ")  # larger than its signature
+    items.append(" ".join(long_item))
+    texts += [" ".join(long_item[:share]) for share in (290, 250, 243, 235, 100)]
     docs = frame(spark, odd_rows() + [(20 + k, t.upper(), "s", "", "", "") for k, t in enumerate(texts)])
     bench = spark.createDataFrame([(k, t) for k, t in enumerate(items)] + [(0, items[0])], "item_id long, text string")
-    sets = lambda t: {tuple(w[k:k + 5]) for w in [(t or "").lower().split()] for k in range(len(w) - 4)}
+    listed = lambda t: (t or "").lower().split()
+    sets = lambda t, n: {tuple(w[k:k + n]) for w in [listed(t)] for k in range(len(w) - n + 1)} if n else set()
+    size = lambda t: min(len(listed(t)), 5)
     want = {(r.doc_id, k) for r in docs.collect() for k, t in enumerate(items)
-            if sets(t) and len(sets(t) & sets(r.text)) >= 0.8 * len(sets(t))}
+            if size(t) and len(sets(t, size(t)) & sets(r.text, size(t))) >= 0.8 * len(sets(t, size(t)))}
     got = [(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, bench).collect()]
     assert len(want) > 8 and set(got) == want and len(got) == len(want)
     left = decontamination.drop_contaminated(docs, bench)
