@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tarmac.llm import chat, language_model, packing, personal_data, secrets
 
@@ -101,5 +102,12 @@ def test_dialogues_are_rendered_for_every_participant(spark):
                         "<|assistant|>\n<|end|>\n")
     assert [ann.text[s.start:s.end] for s in ann.learn] == ["Hi <\\|end|><|end|>\n", "<|end|>\n"]
     assert {k[:2] for k in rows} == {(1, "ann"), (1, "bob"), (None, "unknown"), (2, "ann"), (3, "a"), (3, "b")}
-    whole = "".join(rows[3, "a", k].text for k in range(3))
-    assert re.findall(r">\n(\d+)<", whole) == [str(k) for k in range(150)]
+    messages = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").withColumn("loose", F.lit("x"))
+    parts = {(r.participant, r.part): r for r in chat.perspectives(messages, turns_per_part=40).where("conv_id = 3").collect()}
+    assert len(parts) == 8 and chat.perspectives(messages.limit(0)).count() == 0
+    for who in "ab":
+        heads = {who: "<|assistant|>\n", "ab"[who == "a"]: f"<|user {'ab'[who == 'a']}|>\n"}
+        whole = rows[3, who, 0]
+        assert whole.text == "".join(heads["ab"[k % 2]] + f"{k}<|end|>\n" for k in range(150)) and whole.n_turns == 150
+        assert [whole.text[s.start:s.end] for s in whole.learn] == [f"{k}<|end|>\n" for k in range(who == "b", 150, 2)]
+        assert whole.text == "".join(parts[who, k].text for k in range(4))
