@@ -47,7 +47,10 @@ def _signatures(items: DataFrame, least: float, miss: float) -> DataFrame:
 
 def _shingle_set(text: Column, lengths: list[int]) -> Column:
     """The distinct shingles of all the given numbers of words."""
-    return let(words(F.lower(text)), lambda w: F.array_distinct(F.concat(*[shingles(w, n) for n in lengths])))
+    listed = words(F.lower(text))
+    if len(lengths) == 1:
+        return F.array_distinct(shingles(listed, lengths[0]))
+    return F.array_distinct(let(listed, lambda w: F.concat(*[shingles(w, n) for n in lengths])))
 
 
 def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -75,16 +78,17 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                              work + "/signatures")
     # Rows that repeat an id are searched one by one, told apart by their texts.
     slim = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(F.col(f"`{text}`")).alias("row"),
-                       _shingle_set(F.col(f"`{text}`"), lengths).alias("shingles"))
+                       F.col(f"`{text}`").alias("text"))
+    each_shingle = F.explode(_shingle_set(F.col("text"), lengths))
     # The files of the small tables have a known size: Spark broadcasts them if it is small and shuffles otherwise.
     candidates = materialize(
-        slim.select("doc_id", "row", F.explode("shingles").alias("minimum")).join(signatures, "minimum")
+        slim.select("doc_id", "row", each_shingle.alias("minimum")).join(signatures, "minimum")
         .groupBy("doc_id", "row", F.col("item_id").alias("item"))
         .agg(F.count(F.lit(1)).alias("held"), F.first("needed").alias("needed"))
         .where("held >= needed").select("doc_id", "row", "item"), work + "/candidates")
     parts = items.select("item", F.explode("set").alias("shingle")).distinct()
     held = (slim.join(candidates.select("doc_id", "row").distinct(), ["doc_id", "row"], "left_semi")
-            .select("doc_id", "row", F.explode("shingles").alias("shingle")).join(parts, "shingle")
+            .select("doc_id", "row", each_shingle.alias("shingle")).join(parts, "shingle")
             .groupBy("doc_id", "row", "item").agg(F.count(F.lit(1)).alias("held")))
     return (held.join(candidates, ["doc_id", "row", "item"], "left_semi").join(items, "item")
             .select("doc_id", "item_id", (F.col("held") / F.size("set")).alias("containment"))
