@@ -43,6 +43,19 @@ def read_parquet_feed(spark: SparkSession, path: str) -> DataFrame:
                                    F.col("_metadata.row_index").alias("i")).alias(ORDER))
 
 
+def read_arriving_files(spark: SparkSession, folder: str, names: str, ddl: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in ``folder`` whose names match the glob ``names``.
+
+    A match may also be a folder, as Spark writes a table: all files in it then belong to the stream.
+    """
+    reader = spark.readStream.schema(ddl)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # The braces make any name a pattern; Spark streams a path without one only if it is a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{names}}}")
+
+
 def _text_order() -> F.Column:
     return F.struct(F.col("_metadata.file_path").alias("f"),
                     F.col("_metadata.file_block_start").alias("b"),

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import schemas
 from tarmac.operators import ingest
 from tarmac.sources import versions
+from tarmac.sources.feeds import read_arriving_files
 from tarmac.streaming.incidents import ARRIVAL
 
 SPEC = ingest.SPECS["historical_speeds"]
@@ -28,10 +29,8 @@ TOGETHER = 64
 def reading_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Speed readings arriving as Parquet files in ``folder``, with an arrival-order column."""
-    reader = spark.readStream.schema(schemas.HISTORICAL_SPEEDS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select("*", F.struct(
+    readings = read_arriving_files(spark, folder, file_glob, schemas.HISTORICAL_SPEEDS, max_files_per_trigger)
+    return readings.select("*", F.struct(
         "_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias(ARRIVAL))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import schemas
 from tarmac.operators import ingest
 from tarmac.operators.incidents import enrich_incident_events, midpoint_columns, require_roads
-from tarmac.sources.feeds import ORDER, read_parquet_feed
+from tarmac.sources.feeds import ORDER, read_arriving_files, read_parquet_feed
 
 DEFAULT_TRIGGER_SECONDS = 7
 ARRIVAL = "__order"
@@ -40,10 +40,7 @@ def prepare_midpoints(spark: SparkSession, roads_path: str, out_path: str) -> Da
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Incident events arriving as Parquet files in ``folder``, with an arrival-order column."""
-    reader = spark.readStream.schema(schemas.INCIDENT_EVENTS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = read_arriving_files(spark, folder, file_glob, schemas.INCIDENT_EVENTS, max_files_per_trigger)
     return df.select("*", F.struct(F.col("_metadata.file_modification_time").alias("t"),
                                    F.col("_metadata.file_path").alias("f"),
                                    F.col("_metadata.row_index").alias("i")).alias(ARRIVAL))

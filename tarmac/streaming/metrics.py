@@ -19,13 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac import schemas
 from tarmac.functions.columns import label_key, label_map
 from tarmac.sources import versions
+from tarmac.sources.feeds import read_arriving_files
 
 SERIES = "metric string, lkey array<struct<key: string, value: string>>, ts timestamp, value double"
 
 
 def sample_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    return (spark.readStream.schema(schemas.METRIC_SAMPLES).option("pathGlobFilter", file_glob)
-            .parquet(folder))
+    return read_arriving_files(spark, folder, file_glob, schemas.METRIC_SAMPLES)
 
 
 def latest_state(samples: DataFrame) -> DataFrame:

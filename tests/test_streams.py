@@ -104,3 +104,13 @@ def test_ingest_refuses_empty_roads(spark, sf01, tmp_dir):
     spark.read.parquet(f"{sf01}/roads.parquet").limit(0).write.parquet(roads)
     with pytest.raises(EmptyRoadsError):
         stream.prepare_midpoints(spark, roads, os.path.join(tmp_dir, "mid"))
+
+
+def test_events_of_a_table_stored_as_a_folder_are_ingested(spark, tmp_dir):
+    from tarmac import schemas
+    from tarmac.plans import incidents
+    write = lambda rows, ddl, name: rows.to(schemas.struct(ddl)).repartition(3).write.parquet(f"{tmp_dir}/{name}.parquet")
+    write(spark.sql("SELECT 'S1' segment_id, 1.5BD from_lat, 2BD from_lon, 1.7BD to_lat, 3BD to_lon"), schemas.ROADS, "roads")
+    write(spark.range(9).selectExpr("id event_id", "timestamp_seconds(60 * id) ts", "'S1' segment_id", "'crash' type", "2 severity"),
+          schemas.INCIDENT_EVENTS, "incident_events")
+    assert incidents.ingest_incident_stream(spark, tmp_dir).select("timestamp").distinct().count() == 9
