@@ -14,14 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac import schemas
 from tarmac.operators import telemetry as ops
+from tarmac.sources.feeds import read_arriving_files
 
 
 def poll_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.POLLS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return read_arriving_files(spark, folder, file_glob, schemas.POLLS, max_files_per_trigger)
 
 
 def start_poll_exporter(polls: DataFrame, out: str, checkpoint: str, available_now: bool = False,

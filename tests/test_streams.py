@@ -114,3 +114,11 @@ def test_events_of_a_table_stored_as_a_folder_are_ingested(spark, tmp_dir):
     write(spark.range(9).selectExpr("id event_id", "timestamp_seconds(60 * id) ts", "'S1' segment_id", "'crash' type", "2 severity"),
           schemas.INCIDENT_EVENTS, "incident_events")
     assert incidents.ingest_incident_stream(spark, tmp_dir).select("timestamp").distinct().count() == 9
+
+
+def test_polls_of_a_table_stored_as_a_folder_are_exported(spark, tmp_dir):
+    from tarmac import schemas
+    from tarmac.plans import telemetry
+    polls = spark.range(6).selectExpr("'site' target", "timestamp_seconds(60 * id) ts", "503 http_status", "0.5D duration_s", "'' body")
+    polls.to(schemas.struct(schemas.POLLS)).repartition(3).write.parquet(f"{tmp_dir}/polls.parquet")
+    assert telemetry.poll_exporter_stream(spark, tmp_dir).where("metric = 'wx_http_status' AND value = 503").count() == 6
