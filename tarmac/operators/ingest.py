@@ -10,7 +10,8 @@ rerun after a stop completes the load.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -29,6 +30,9 @@ from tarmac.sources.feeds import ORDER, ROAD_ALIASES, read_feed
 
 PARTITION_COLUMN = "day"
 CHECK_PREFIX = "__bad_"
+# What one task of a load sorts: rows of a shuffle, and the part of a file it reads.
+ROWS_PER_TASK = 1_000_000
+SPLIT_SIZE = "16m"
 
 
 class LoadError(ValueError):
@@ -185,6 +189,20 @@ def without_checks(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith(CHECK_PREFIX)])
 
 
+@contextmanager
+def sized_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Splits files and shuffles of a load of ``rows`` rows finely enough that a task's memory doesn't grow with it."""
+    shuffles, splits = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    before = {key: spark.conf.get(key) for key in (shuffles, splits)}
+    spark.conf.set(shuffles, str(max(int(before[shuffles]), -(-rows // ROWS_PER_TASK))))
+    spark.conf.set(splits, SPLIT_SIZE)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str = ORDER) -> DataFrame:
     """The first row in input order for every key, all its values unchanged."""
     values = [c for c in df.columns if c != order]
@@ -293,7 +311,8 @@ def load_table(spark: SparkSession, table: str, feed_path: str, target_path: str
                labels: Sequence[str] | None = None) -> int:
     """Load one feed into its stored table, first row per key, insert if absent."""
     feed = prepare_feed(spark, table, feed_path, labels)
-    return insert_if_absent(spark, first_per_key(feed.typed, feed.spec.keys), target_path, feed.spec)
+    with sized_tasks(spark, feed.rows_read):
+        return insert_if_absent(spark, first_per_key(feed.typed, feed.spec.keys), target_path, feed.spec)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -184,3 +184,18 @@ def test_multiline_csv_feed(spark, tmp_dir):
     from tarmac.schemas import INCIDENTS
     rows = read_staged_csv(spark, feed, INCIDENTS, multi_line=True).collect()
     assert len(rows) == 1 and rows[0].description == "two\nlines"
+
+
+def test_loads_of_many_rows_are_dealt_into_more_parts(spark, tmp_dir, monkeypatch):
+    from tarmac import schemas
+    from tarmac.operators import ingest
+    (spark.range(40).selectExpr("concat('S', id) segment_id", "timestamp_seconds(3600 * id) timestamp", "50BD avg_speed_kph",
+                                "1BD pct_freeflow", "3 vehicle_count", "5 interval_minutes", "'test' source")
+     .to(schemas.struct(schemas.HISTORICAL_SPEEDS)).write.parquet(f"{tmp_dir}/speeds.parquet"))
+    parts, append = [], ingest._append
+    setting = lambda: int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 4, raising=False)
+    monkeypatch.setattr(ingest, "_append", lambda *args: parts.append(setting()) or append(*args))
+    before = setting()
+    assert ingest.load_table(spark, "historical_speeds", f"{tmp_dir}/speeds.parquet", f"{tmp_dir}/stored") == 40
+    assert parts == [10] and setting() == before
