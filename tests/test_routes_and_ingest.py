@@ -186,6 +186,11 @@ def test_multiline_csv_feed(spark, tmp_dir):
     assert len(rows) == 1 and rows[0].description == "two\nlines"
 
 
+def _only_speeds(spark, tmp_dir):
+    spark.read.parquet(f"{tmp_dir}/speeds.parquet").write.parquet(f"{tmp_dir}/feeds/historical_speeds.parquet")
+    return f"{tmp_dir}/feeds"
+
+
 def test_loads_of_many_rows_are_dealt_into_more_parts(spark, tmp_dir, monkeypatch):
     from tarmac import schemas
     from tarmac.operators import ingest
@@ -199,3 +204,5 @@ def test_loads_of_many_rows_are_dealt_into_more_parts(spark, tmp_dir, monkeypatc
     before = setting()
     assert ingest.load_table(spark, "historical_speeds", f"{tmp_dir}/speeds.parquet", f"{tmp_dir}/stored") == 40
     assert parts == [10] and setting() == before
+    ingest.load_dataset(spark, _only_speeds(spark, tmp_dir), f"{tmp_dir}/warehouse")
+    assert parts == [10, 10] and setting() == before
