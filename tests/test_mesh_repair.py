@@ -1,3 +1,4 @@
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -72,3 +73,37 @@ def test_merging_keeps_ids(spark):
     assert {r.vertex_id for r in mesh.vertices.collect()} == {1, 2, 3}  # vertex 0 is in no face
     assert {tuple(r)[1:] for r in mesh.triangles.select("model_id", "triangle_id", "v0", "v1", "v2").collect()} == {(7, 3, 1, 2), (9, 1, 3, 2)}
     assert mesh.vertices.where(F.col("vertex_id") == 3).first().x == 0
+
+
+def grid(model, side, seed):
+    """A bumpy square net of side x side points."""
+    r = random.Random(seed)
+    vertices = [(model, side * i + j, i + r.random() / 3, j + r.random() / 3, r.random(), None) for i in range(side) for j in range(side)]
+    corners = [f for i in range(side - 1) for j in range(side - 1) for k in [side * i + j]
+               for f in ((k, k + 1, k + side), (k + 1, k + side + 1, k + side))]
+    return vertices, [(model, k, *f) for k, f in enumerate(corners)]
+
+
+def test_large_meshes_are_handled_in_parts(spark, monkeypatch):
+    v, t = grid("a", 9, 1)
+    more = grid("b", 3, 2)
+    v = spark.createDataFrame(v + more[0] + [("a", 500, 1.0, 2.0, 3.0, None)], VERTICES)
+    t = spark.createDataFrame(t + more[1] + [("a", 900, 0, 1, 999), ("b", 901, 0, 77, 1)], FACES)  # two name absent vertices
+    results = []
+    for bits in (16, 4):  # one part for each model, and several for the first
+        monkeypatch.setattr(ops, "PART_BITS", bits)
+        smoothed = {(r.model_id, r.vertex_id): (r.x, r.y, r.z) for r in ops.smooth_taubin(v, t).collect()}
+        placed = sorted(map(tuple, ops.face_positions(v, t).select("model_id", "triangle_id", "x0", "y1", "z2").collect()))
+        results.append((smoothed, placed, sorted(r.triangle_id for r in ops.valid_faces(v, t).collect())))
+    (a, placed, valid), (b, placed_in_parts, valid_in_parts) = results
+    assert len(a) == 91 and a.keys() == b.keys() and all(a[k] == pytest.approx(b[k], abs=1e-9) for k in a)
+    assert a["a", 500] == (1.0, 2.0, 3.0) and placed == placed_in_parts and len(placed) == 136
+    assert valid == valid_in_parts and not {900, 901} & set(valid)
+
+
+def test_smoothing_shuffles_each_mesh_once(spark):
+    """The steps of a mesh that is one part run together, so no positions are written between them."""
+    v, t = grid("a", 5, 3)
+    smoothed = ops.smooth_taubin(spark.createDataFrame(v, VERTICES), spark.createDataFrame(t, FACES))
+    folder = smoothed.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
+    assert sorted(os.listdir(folder)) == ["divided", "smoothed"]
