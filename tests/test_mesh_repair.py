@@ -107,3 +107,18 @@ def test_smoothing_shuffles_each_mesh_once(spark):
     smoothed = ops.smooth_taubin(spark.createDataFrame(v, VERTICES), spark.createDataFrame(t, FACES))
     folder = smoothed.inputFiles()[0].removeprefix("file://").rsplit("/", 2)[0]
     assert sorted(os.listdir(folder)) == ["divided", "smoothed"]
+
+
+def test_repair_measures_only_faces_around_crowded_edges(spark, monkeypatch):
+    vertices, faces = grid("a", 5, 4)
+    faces.append(("a", 99, 0, 1, 24))
+    measured, cross = [], ops._cross
+    monkeypatch.setattr(ops, "_cross", lambda df: (measured.append(df.select("triangle_id").distinct().count()), cross(df))[1])
+    v, t = spark.createDataFrame(vertices, VERTICES), spark.createDataFrame(faces + [("a", 100, 1, 0, 12)], FACES)
+    assert ops.drop_non_manifold_edges(v, t).count() == len(faces)
+    assert measured == [3]
+
+
+def test_cleanup_stores_positions_only(spark, data_dir):
+    stages = plans.cleanup_stages(spark, f"{data_dir}/sf0.001")
+    assert all(mesh.vertices.columns == ["model_id", "vertex_id", "x", "y", "z"] for _, mesh in stages[1:])
