@@ -119,6 +119,17 @@ def test_repair_measures_only_faces_around_crowded_edges(spark, monkeypatch):
     assert measured == [3]
 
 
+def test_trimming_and_cropping_leave_vertices_in_place(spark, monkeypatch):
+    """Thresholds and boxes are one row per model, so the vertices are not shuffled to meet them."""
+    vertices, faces = tangle("a", 7)
+    v, t = spark.createDataFrame(vertices, VERTICES), spark.createDataFrame(faces, FACES)
+    plans_of, keep = {}, ops.materialize
+    monkeypatch.setattr(ops, "materialize", lambda df, path: (plans_of.update({path.rsplit("/", 1)[1]: df}), keep(df, path))[1])
+    ops.trim_by_quantile(v, t, q=0.3)
+    for df in (plans_of["vertices"], ops.crop_to_box(v, t).vertices):
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cleanup_stores_positions_only(spark, data_dir):
     stages = plans.cleanup_stages(spark, f"{data_dir}/sf0.001")
     assert all(mesh.vertices.columns == ["model_id", "vertex_id", "x", "y", "z"] for _, mesh in stages[1:])
