@@ -1,9 +1,12 @@
 import math
+import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tarmac.llm import chat, language_model, packing, personal_data, secrets
@@ -13,7 +16,6 @@ from .samples import documents, frame, odd_rows, prose
 
 def test_packed_ids_round_trip(spark):
     from tokenizers import Tokenizer
-    import os
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).encode
     rows = odd_rows() + [(20 + k, prose(k, 37 * k) + " It's ΑΣ é!", "", "", "", "") for k in range(40)]
     docs = frame(spark, rows, 1)
@@ -36,6 +38,22 @@ def test_packed_ids_round_trip(spark):
     assert sum(p.length for p in pieces if p.doc_id is None) > 1
 
 
+def test_words_are_held_compactly_and_forgotten():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [" ".join(f"W{k}x{j}" for j in range(1000)) + " again" for k in range(50)] + ["", " again "]
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    words = packing.WordIds(path, 1)
+    assert sum(1 for _ in words.texts(pa.array(texts, pa.large_string()))) == 52
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 50_000 * 60
+    few = packing.WordIds(path, 1, most=1500)
+    for text in texts + texts[:3]:
+        got = next(few.texts(pa.array([text], pa.large_string()))).tolist()
+        assert got == few.tokenizer.encode(text, add_special_tokens=False).ids + [1] and len(few.words) < 4000
+
+
 def test_step_groups_are_balanced():
     costs = [k * k for k in range(64)]
     groups = packing.balanced(costs, 16)
